@@ -97,7 +97,7 @@ def milli_text(m) -> Column:
 def id_index(c) -> Column:
     """Non-negative 31-bit index of a 64-bit id: (id ^ (id >>> 32)) & (2^31 - 1)."""
     v = col(c).cast("bigint")
-    return F.bitwise_and(v.bitwiseXOR(F.shiftrightunsigned(v, 32)), F.lit(2147483647)).cast("int")
+    return v.bitwiseXOR(F.shiftrightunsigned(v, 32)).bitwiseAND(F.lit(2147483647)).cast("int")
 
 
 def md5_prefix_value(text) -> Column:

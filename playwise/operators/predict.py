@@ -34,13 +34,17 @@ def predict(kept: DataFrame, sims: DataFrame, rated: DataFrame, candidates: Data
              .join(s, "item"))
     votes = votes.join(rated.select(F.col(user).alias("_u"), F.col(item).alias("other")),
                        ["_u", "other"], "left_anti")
+    # Sums in fixed point (18 decimals) are exact, so they do not depend on the
+    # order rows reach the aggregate, and equal vote sets tie exactly.
+    s_fixed = F.col("sim").cast("decimal(27,18)")
     if boolean:
-        agg = votes.groupBy("_u", "other").agg(F.sum("sim").alias("score"), F.count(F.lit(1)).alias("points"))
-        out = agg
+        agg = votes.groupBy("_u", "other").agg(F.sum(s_fixed).alias("_num"), F.count(F.lit(1)).alias("points"))
+        out = agg.withColumn("score", F.col("_num").cast("double"))
     else:
         agg = votes.groupBy("_u", "other").agg(
-            F.sum(F.col("sim") * F.col("_x") / F.lit(1000.0)).alias("_num"),
-            F.sum(F.abs("sim")).alias("_den"), F.count(F.lit(1)).alias("points"))
-        out = agg.filter(F.col("_den") > 0).withColumn("score", F.col("_num") / F.col("_den"))
+            F.sum(s_fixed * F.col("_x").cast("decimal(10,0)")).alias("_num"),
+            F.sum(F.abs(s_fixed)).alias("_den"), F.count(F.lit(1)).alias("points"))
+        out = agg.filter(F.col("_den") > 0).withColumn(
+            "score", (F.col("_num").cast("double") / F.lit(1000.0)) / F.col("_den").cast("double"))
     return (out.filter(F.col("points") >= min_points)
             .select(F.col("_u").alias(user), F.col("other").alias(item), "score", "points"))

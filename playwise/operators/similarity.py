@@ -90,24 +90,21 @@ def euclidean():
     return F.lit(1.0) / (F.lit(1.0) + F.sqrt(F.greatest(rad, F.lit(0.0))))
 
 
-def _xlnx(k):
+def _cell(k, row, col, n):
+    """k ln(k N / (row col)), 0 when k = 0."""
     k = k.cast("double")
-    return F.when(k > 0, k * F.log(k)).otherwise(F.lit(0.0))
+    return F.when(k > 0, k * F.log(k * n.cast("double") / (row.cast("double") * col.cast("double")))).otherwise(
+        F.lit(0.0))
 
 
 def loglikelihood(n_users: int):
-    """1 - 1/(1 + G), G the log-likelihood ratio of the 2x2 table of rater sets.
-
-    G = 2 (sum k ln k - sum row ln row - sum col ln col + N ln N), which equals
-    2 sum k ln(k N / (row col)) with 0 ln 0 = 0.
-    """
+    """1 - 1/(1 + G), G = 2 sum k ln(k N / (row col)) over the 2x2 table of rater
+    sets (k11 = c, k12 = n_a - c, k21 = n_b - c, k22 = N - n_a - n_b + c), 0 ln 0 = 0.
+    The per-cell form avoids the cancellation of the entropy form."""
     n = F.lit(int(n_users)).cast("bigint")
-    k11, k12, k21 = F.col("c"), F.col("n_a") - F.col("c"), F.col("n_b") - F.col("c")
-    k22 = n - F.col("n_a") - F.col("n_b") + F.col("c")
-    cells = _xlnx(k11) + _xlnx(k12) + _xlnx(k21) + _xlnx(k22)
-    rows = _xlnx(F.col("n_a")) + _xlnx(n - F.col("n_a"))
-    cols = _xlnx(F.col("n_b")) + _xlnx(n - F.col("n_b"))
-    g = F.lit(2.0) * (cells - rows - cols + _xlnx(n))
+    na, nb, c = F.col("n_a"), F.col("n_b"), F.col("c")
+    g = F.lit(2.0) * (_cell(c, na, nb, n) + _cell(na - c, na, n - nb, n)
+                      + _cell(nb - c, n - na, nb, n) + _cell(n - na - nb + c, n - na, n - nb, n))
     return F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + g)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+import json
 import math
 import os
 
@@ -42,7 +45,7 @@ def duck(folder: str):
     return con
 
 
-def _norm(v, digits):
+def _norm(v, digits, name=None):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -51,26 +54,54 @@ def _norm(v, digits):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "isoformat") and hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
     return v
 
 
-def rows_of_spark(df, digits=9):
+def _value(v, name):
+    if name == "recs" and isinstance(v, str):
+        try:
+            return tuple(tuple(e.items())[0] for e in json.loads(v))
+        except (ValueError, IndexError, AttributeError):
+            return v
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, bytes | bytearray | memoryview):
+        return bytes(v)
+    return v
+
+
+def _key(row):
+    return repr(tuple(_norm(v, 6) for v in row))
+
+
+def rows_of_spark(df):
     cols = df.columns
-    return sorted((tuple(_norm(r[c], digits) for c in cols) for r in df.collect()), key=repr)
+    return sorted((tuple(_value(r[c], c) for c in cols) for r in df.collect()), key=_key)
 
 
-def rows_of_duck(con, sql, cols, digits=9):
+def rows_of_duck(con, sql, cols):
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in cols]
-    return sorted((tuple(_norm(r[i], digits) for i in idx) for r in res.fetchall()), key=repr)
+    return sorted((tuple(_value(r[i], c) for i, c in zip(idx, cols)) for r in res.fetchall()), key=_key)
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float | int) or isinstance(b, float) and isinstance(a, int):
+        if isinstance(a, float) and math.isnan(a):
+            return isinstance(b, float) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple | list) and isinstance(b, tuple | list):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same(df, con, sql, digits=9):
-    got = rows_of_spark(df, digits)
-    want = rows_of_duck(con, sql, df.columns, digits)
+def assert_same(df, con, sql):
+    """The DataFrame and the SQL give the same rows (floats to 1e-9 relative)."""
+    got = rows_of_spark(df)
+    want = rows_of_duck(con, sql, df.columns)
     assert len(got) == len(want), (len(got), len(want))
-    diff = [(a, b) for a, b in zip(got, want) if a != b]
+    diff = [(a, b) for a, b in zip(got, want) if not _close(a, b)]
     assert not diff, diff[:5]
