@@ -7,6 +7,23 @@ from pyspark.sql import functions as F
 
 from .topn import top_n_with_ties
 
+FIXED_BITS = 50
+HALF_BITS = 25
+HALF_MASK = (1 << HALF_BITS) - 1
+
+
+def _split_sum(q, name):
+    """Sums of the high and low 25-bit halves of a fixed-point bigint column."""
+    return [F.sum(F.shiftright(q, HALF_BITS)).alias(f"{name}_hi"),
+            F.sum(q.bitwiseAND(F.lit(HALF_MASK))).alias(f"{name}_lo")]
+
+
+def _unsplit(name):
+    """hi * 2^25 + lo, exactly (decimal), as a double in units of 2^-50."""
+    exact = (F.col(f"{name}_hi").cast("decimal(38,0)") * F.lit(1 << HALF_BITS).cast("decimal(38,0)")
+             + F.col(f"{name}_lo").cast("decimal(38,0)"))
+    return exact.cast("double") / F.lit(float(1 << FIXED_BITS))
+
 
 def prune_prefs(prefs: DataFrame, k: int, user="uid", item="gid", x="x") -> DataFrame:
     """A user's strongest prefs: those with fewer than ``k`` strictly larger values,
@@ -34,17 +51,21 @@ def predict(kept: DataFrame, sims: DataFrame, rated: DataFrame, candidates: Data
              .join(s, "item"))
     votes = votes.join(rated.select(F.col(user).alias("_u"), F.col(item).alias("other")),
                        ["_u", "other"], "left_anti")
-    # Sums in fixed point (18 decimals) are exact, so they do not depend on the
-    # order rows reach the aggregate, and equal vote sets tie exactly.
-    s_fixed = F.col("sim").cast("decimal(27,18)")
+    # Each similarity becomes an integer multiple of 2^-50, summed as two 25-bit
+    # halves in bigint: exact, so sums do not depend on the order rows reach the
+    # aggregate and equal vote sets tie exactly, yet as fast as double sums.
+    q = F.round(F.col("sim") * F.lit(float(1 << FIXED_BITS))).cast("bigint")
+    aq = F.abs(q)
     if boolean:
-        agg = votes.groupBy("_u", "other").agg(F.sum(s_fixed).alias("_num"), F.count(F.lit(1)).alias("points"))
-        out = agg.withColumn("score", F.col("_num").cast("double"))
+        agg = votes.groupBy("_u", "other").agg(*_split_sum(q, "_n"), F.count(F.lit(1)).alias("points"))
+        out = agg.withColumn("score", _unsplit("_n"))
     else:
+        xv = F.col("_x")
         agg = votes.groupBy("_u", "other").agg(
-            F.sum(s_fixed * F.col("_x").cast("decimal(10,0)")).alias("_num"),
-            F.sum(F.abs(s_fixed)).alias("_den"), F.count(F.lit(1)).alias("points"))
-        out = agg.filter(F.col("_den") > 0).withColumn(
-            "score", (F.col("_num").cast("double") / F.lit(1000.0)) / F.col("_den").cast("double"))
+            F.sum(F.shiftright(q, HALF_BITS) * xv).alias("_n_hi"),
+            F.sum(q.bitwiseAND(F.lit(HALF_MASK)) * xv).alias("_n_lo"),
+            *_split_sum(aq, "_d"), F.count(F.lit(1)).alias("points"))
+        out = agg.filter((F.col("_d_hi") > 0) | (F.col("_d_lo") > 0)).withColumn(
+            "score", (_unsplit("_n") / F.lit(1000.0)) / _unsplit("_d"))
     return (out.filter(F.col("points") >= min_points)
             .select(F.col("_u").alias(user), F.col("other").alias(item), "score", "points"))

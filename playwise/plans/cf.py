@@ -259,8 +259,8 @@ cand AS (SELECT gid FROM minis WHERE gid IN (SELECT gid FROM p)),
 kept AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY uid ORDER BY x DESC) AS rk FROM p) WHERE rk <= 10),
 pred AS (
   SELECT k.uid, s.other AS gid,
-         (CAST(CAST(sum(CAST(CAST(s.sim AS VARCHAR) AS DECIMAL(27,18)) * CAST(k.x AS DECIMAL(10,0))) AS VARCHAR) AS DOUBLE) / 1000)
-         / CAST(CAST(sum(abs(CAST(CAST(s.sim AS VARCHAR) AS DECIMAL(27,18)))) AS VARCHAR) AS DOUBLE) AS score,
+         (CAST(CAST(sum(CAST(round(s.sim * 1125899906842624) AS HUGEINT) * k.x) AS VARCHAR) AS DOUBLE) / 1125899906842624 / 1000)
+         / (CAST(CAST(sum(abs(CAST(round(s.sim * 1125899906842624) AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 1125899906842624) AS score,
          count(*) AS points
   FROM kept k JOIN sims s ON s.item = k.gid
   WHERE s.other IN (SELECT gid FROM cand)
@@ -299,7 +299,7 @@ CF_BOOLEAN_SCORES_SQL = f"""WITH {_STATS},
 ta AS (SELECT item_a, item_b, c::DOUBLE / (n_a + n_b - c) AS sim FROM ps),
 sims AS (SELECT item_a AS item, item_b AS other, sim FROM ta UNION ALL SELECT item_b, item_a, sim FROM ta),
 cand AS (SELECT DISTINCT gid FROM game_catalogue WHERE gt = 'm' AND gid IN (SELECT gid FROM p))
-SELECT k.uid, s.other AS gid, CAST(CAST(sum(CAST(CAST(s.sim AS VARCHAR) AS DECIMAL(27,18))) AS VARCHAR) AS DOUBLE) AS score,
+SELECT k.uid, s.other AS gid, CAST(CAST(sum(CAST(round(s.sim * 1125899906842624) AS HUGEINT)) AS VARCHAR) AS DOUBLE) / 1125899906842624 AS score,
        count(*) AS points
 FROM p k JOIN sims s ON s.item = k.gid
 WHERE s.other IN (SELECT gid FROM cand) AND NOT EXISTS (SELECT 1 FROM p q WHERE q.uid = k.uid AND q.gid = s.other)

@@ -208,8 +208,8 @@ _TAG_CF = f"""{_TAG_SIMS},
 kept AS (SELECT * FROM (SELECT *, rank() OVER (PARTITION BY uid ORDER BY x DESC) AS rk FROM p) WHERE rk <= 10),
 pred AS (
   SELECT k.uid, s.other AS tag,
-         (CAST(CAST(sum(CAST(CAST(s.sim AS VARCHAR) AS DECIMAL(27,18)) * CAST(k.x AS DECIMAL(10,0))) AS VARCHAR) AS DOUBLE) / 1000)
-         / CAST(CAST(sum(abs(CAST(CAST(s.sim AS VARCHAR) AS DECIMAL(27,18)))) AS VARCHAR) AS DOUBLE) AS score
+         (CAST(CAST(sum(CAST(round(s.sim * 1125899906842624) AS HUGEINT) * k.x) AS VARCHAR) AS DOUBLE) / 1125899906842624 / 1000)
+         / (CAST(CAST(sum(abs(CAST(round(s.sim * 1125899906842624) AS HUGEINT))) AS VARCHAR) AS DOUBLE) / 1125899906842624) AS score
   FROM kept k JOIN sims s ON s.item = k.gid
   WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.uid = k.uid AND q.gid = s.other)
   GROUP BY k.uid, s.other HAVING count(*) >= 2 AND sum(abs(s.sim)) > 0),
