@@ -148,9 +148,10 @@ def new_games(actions: DataFrame, catalogue: DataFrame, order_cols=("ts", "event
 
 
 def catalogue_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalogue with newly logged games added; existing rows unchanged."""
+    """The catalogue with newly logged games added; existing rows unchanged, one
+    row per (gid, gt) even where the catalogue file repeats a row."""
     cat = read_table(spark, folder, "game_catalogue").select("gid", "gt")
-    return cat.unionByName(new_games(_actions(spark, folder), cat))
+    return cat.distinct().unionByName(new_games(_actions(spark, folder), cat))
 
 
 # ---------------------------------------------------------------- merged ratings
@@ -360,7 +361,7 @@ LEFT JOIN pc ON pc.gid = x.gid"""
 CATALOGUE_UPSERT_SQL = """WITH n AS (
   SELECT gid, arg_max(gt, {'t': ts, 'e': event_id}) FILTER (WHERE gt IS NOT NULL) AS gt0 FROM user_actions
   WHERE gid NOT IN (SELECT gid FROM game_catalogue) GROUP BY gid)
-SELECT gid, gt FROM game_catalogue UNION ALL SELECT gid, coalesce(substr(gt0, 1, 1), 'm') FROM n"""
+SELECT DISTINCT gid, gt FROM game_catalogue UNION ALL SELECT gid, coalesce(substr(gt0, 1, 1), 'm') FROM n"""
 
 _MERGED = f"m AS ({MERGED_RATINGS_SQL})"
 
