@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+from .expand import fan_out_join
+from .indexing import dense_index
 from .topn import top_n_with_ties
 
 FIXED_BITS = 50
@@ -41,31 +44,41 @@ def predict(kept: DataFrame, sims: DataFrame, rated: DataFrame, candidates: Data
 
     score = sum(s * r) / sum(|s|) with r = x / 1000, or sum(s) for boolean data;
     points = number of voting prefs; keep points >= min_points (and sum|s| > 0).
-    The join on the voting item is the hot spot: a popular item has both many
-    voters and many neighbours, which AQE's skew-join split handles.
     """
-    s = sims
+    # Votes are keyed by (user, item) and far outnumber the items, whose ids may be
+    # long strings: dense integer ids for the items keep the vote shuffle and the
+    # hash aggregation small. The dictionary has one row per item.
+    checkpoint_root(kept.sparkSession)
+    s = sims.select("item", "other", "sim")
     if candidates is not None:
         s = s.join(candidates.select(F.col(item).alias("other")), "other", "left_semi")
-    votes = (kept.select(F.col(user).alias("_u"), F.col(item).alias("item"), F.col(x).alias("_x"))
-             .join(s, "item"))
-    votes = votes.join(rated.select(F.col(user).alias("_u"), F.col(item).alias("other")),
-                       ["_u", "other"], "left_anti")
+    s = s.checkpoint()
+    ids = dense_index(s.select("item").union(s.select("other")).distinct(), "item", "_i")
+    to_other = ids.select(F.col("item").alias("other"), F.col("_i").alias("_o"))
+    s = s.join(ids, "item").join(to_other, "other").select("_i", "_o", "sim")
+    voters = (kept.select(F.col(user).alias("_u"), F.col(item).alias("item"), F.col(x).alias("_x"))
+              .join(ids, "item").select("_u", "_i", "_x"))
+    # One vote per kept pref and neighbour of its item: a popular item has both
+    # many voters and many neighbours, so its votes are spread over buckets.
+    votes = fan_out_join(voters, s, "_i", "_u", regroup=["_u", "_o"])
     # Each similarity becomes an integer multiple of 2^-50, summed as two 25-bit
     # halves in bigint: exact, so sums do not depend on the order rows reach the
     # aggregate and equal vote sets tie exactly, yet as fast as double sums.
     q = F.round(F.col("sim") * F.lit(float(1 << FIXED_BITS))).cast("bigint")
     aq = F.abs(q)
     if boolean:
-        agg = votes.groupBy("_u", "other").agg(*_split_sum(q, "_n"), F.count(F.lit(1)).alias("points"))
+        agg = votes.groupBy("_u", "_o").agg(*_split_sum(q, "_n"), F.count(F.lit(1)).alias("points"))
         out = agg.withColumn("score", _unsplit("_n"))
     else:
         xv = F.col("_x")
-        agg = votes.groupBy("_u", "other").agg(
+        agg = votes.groupBy("_u", "_o").agg(
             F.sum(F.shiftright(q, HALF_BITS) * xv).alias("_n_hi"),
             F.sum(q.bitwiseAND(F.lit(HALF_MASK)) * xv).alias("_n_lo"),
             *_split_sum(aq, "_d"), F.count(F.lit(1)).alias("points"))
         out = agg.filter((F.col("_d_hi") > 0) | (F.col("_d_lo") > 0)).withColumn(
             "score", (_unsplit("_n") / F.lit(1000.0)) / _unsplit("_d"))
-    return (out.filter(F.col("points") >= min_points)
-            .select(F.col("_u").alias(user), F.col("other").alias(item), "score", "points"))
+    # Rated items go after the aggregation, which has far fewer rows than the votes.
+    seen = rated.select(F.col(user).alias("_u"), F.col(item).alias("other")).join(to_other, "other")
+    out = (out.filter(F.col("points") >= min_points).join(seen.select("_u", "_o"), ["_u", "_o"], "left_anti")
+           .join(to_other, "_o"))
+    return out.select(F.col("_u").alias(user), F.col("other").alias(item), "score", "points")

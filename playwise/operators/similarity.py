@@ -3,7 +3,8 @@
 Every measure is an expression over exact integer sums: per item n (raters),
 s = sum x, q = sum x^2; per co-rated pair c (co-raters), d = sum x_a x_b and the
 co-raters' sums sa_c, sb_c. The pair sums come from one self-join of the
-preferences on the user with ``a < b`` (the upper triangle), aggregated at once.
+preferences on the user with ``a < b`` (the upper triangle), aggregated at once;
+a heavy user's pairs are spread over many tasks (see :func:`self_pairs`).
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .expand import self_pairs
+
 MEASURES = ("pearson", "cosine", "cooccurrence", "tanimoto", "city_block", "euclidean", "loglikelihood")
 
 
@@ -30,9 +33,9 @@ def item_stats(prefs: DataFrame, item="gid", x="x") -> DataFrame:
 
 def pair_sums(prefs: DataFrame, user="uid", item="gid", x="x") -> DataFrame:
     """(item_a, item_b, c, d, sa_c, sb_c) for item_a < item_b co-rated by a user."""
-    a = prefs.select(F.col(user).alias("_u"), F.col(item).alias("item_a"), F.col(x).alias("xa"))
-    b = prefs.select(F.col(user).alias("_u"), F.col(item).alias("item_b"), F.col(x).alias("xb"))
-    pairs = a.join(b, "_u").filter(F.col("item_a") < F.col("item_b"))
+    p = prefs.select(F.col(user).alias("_u"), F.col(item).alias("_item"), F.col(x).alias("_v"))
+    pairs = self_pairs(p, "_u", "_item", "_v").select("item_a", "item_b", F.col("va").alias("xa"),
+                                                        F.col("vb").alias("xb"))
     return pairs.groupBy("item_a", "item_b").agg(
         F.count(F.lit(1)).alias("c"), F.sum(F.col("xa") * F.col("xb")).alias("d"),
         F.sum("xa").alias("sa_c"), F.sum("xb").alias("sb_c"))
