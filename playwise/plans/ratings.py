@@ -14,6 +14,7 @@ from ..config import DEFAULT, DEFAULT_RUN_DATE, LANGS, Params, as_date
 from ..operators.ratings import merge_ratings, preferences, rate_actions
 from ..sources import rating_lines as rl
 from ..sources.actions import rating_input
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 
 DAILY_KEYS = ("day", "uid", "lang", "gid")
@@ -102,8 +103,17 @@ def rating_lines_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cf_prefs(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
-    """(uid, gid, x): one milli-rating per user and game."""
-    return preferences(merged_ratings(spark, folder, run_date, params))
+    """(uid, gid, x): one milli-rating per user and game, checkpointed: the pair
+    join, the pruning and the prediction all read it, so it is built once."""
+    checkpoint_root(spark)
+    return preferences(merged_ratings(spark, folder, run_date, params)).checkpoint()
+
+
+def shared_merged_ratings(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
+                          params: Params = DEFAULT) -> DataFrame:
+    """The merged ratings, checkpointed for jobs that read them in several branches."""
+    checkpoint_root(spark)
+    return merged_ratings(spark, folder, run_date, params).checkpoint()
 
 
 _LANG_LIST = ", ".join(f"'{c}'" for c in LANGS)
