@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "playwise",
                   **conf) -> SparkSession:
-    """A session with the settings the jobs are written for: AQE on, UTC, no UI."""
+    """A session with the settings the jobs are written for: AQE on, UTC, no UI,
+    and streaming state in RocksDB (off the JVM heap, checkpointed as changelogs),
+    which keeps large per-day states of the streaming jobs out of garbage collection."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -21,6 +23,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
