@@ -26,7 +26,9 @@ from .ratings import MERGED_RATINGS_SQL, PREFS_SQL, cf_prefs, merged_ratings
 # ---------------------------------------------------------------- building blocks
 
 def pair_stats_of(prefs: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Pair sums of the prefs, optionally with heavy users capped first."""
+    """Pair sums of the prefs, without users below ``min_prefs_per_user`` and,
+    optionally, with heavy users capped first."""
+    prefs = sim.drop_light_users(prefs, params.min_prefs_per_user)
     if params.max_prefs_in_similarity is not None:
         prefs = sim.cap_user_prefs(prefs, params.max_prefs_in_similarity, params.seed)
     return sim.pair_stats(prefs)
