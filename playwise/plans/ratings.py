@@ -38,8 +38,9 @@ def backfill_daily_ratings(spark: SparkSession, folder: str, start="2026-11-05",
 def write_daily_ratings(ratings: DataFrame, path: str) -> None:
     """Write ratings partitioned by day, replacing only the day partitions present
     in ``ratings``; other days of the target stay as they are. Rerunning with the
-    same rows gives the same target."""
-    (ratings.repartition("day").write.mode("overwrite")
+    same rows gives the same target. Every task writes its own rows of each day,
+    so a day is written in parallel rather than by one task."""
+    (ratings.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
