@@ -12,6 +12,7 @@ from ..operators import similarity as sim
 from ..operators import tags as T
 from ..operators.predict import predict, prune_prefs
 from ..operators.topn import top_n
+from ..session import checkpoint_root
 from ..sources.catalogue import mini_games
 from ..sources.tables import read_table
 from .ratings import MERGED_RATINGS_SQL, merged_ratings
@@ -86,7 +87,10 @@ def similar_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, pa
 
 
 def tag_cf_of(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    prefs = T.tag_prefs(scores)
+    """Top predicted new tags per user. The tag prefs feed the item sums, the pair
+    join, the pruning and the prediction, so they are checkpointed once."""
+    checkpoint_root(scores.sparkSession)
+    prefs = T.tag_prefs(scores).checkpoint()
     sims = sim.mirror(sim.similarity(sim.pair_stats(prefs), "pearson"))
     kept = prune_prefs(prefs, params.max_prefs_per_user)
     pred = predict(kept, sims, prefs, None, params.min_points)
