@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, DEFAULT_RUN_DATE, LANGS, Params
+from ..config import DEFAULT, DEFAULT_RUN_DATE, DEFAULT_TAG, LANGS, Params
 from ..functions.columns import r3
 from ..operators import similarity as sim
 from ..operators import tags as T
@@ -61,6 +61,15 @@ def tag_game_plays(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
     return T.tag_game_plays(game_play_tags(spark, folder, run_date, params))
 
 
+def untagged_played_games(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
+                          params: Params = DEFAULT) -> DataFrame:
+    """Played games that carry only the default tag because the tag file has no
+    tag for them in any language: their rating rows and distinct players, a
+    check of the tag file against what is actually played."""
+    plays = game_play_tags(spark, folder, run_date, params).filter(F.col("tag") == F.lit(DEFAULT_TAG))
+    return plays.groupBy("gid").agg(F.count(F.lit(1)).alias("ratings"), F.countDistinct("uid").alias("players"))
+
+
 def tag_ranking(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Mini games ranked within each tag, the top share but at least the minimum kept."""
     minis = mini_games(read_table(spark, folder, "game_catalogue"))
@@ -157,6 +166,11 @@ gpt AS (SELECT m.uid, m.gid, m.lang, m.rate, pt.tag FROM m JOIN pt ON pt.gid = m
 # Tags of each merged rating.
 GAME_PLAY_TAGS_SQL = f"WITH {_PLAY_TAGS} SELECT * FROM gpt"
 
+# Played games whose only tag is the default one, with rating rows and players.
+UNTAGGED_PLAYED_GAMES_SQL = f"""WITH {_PLAY_TAGS}
+SELECT gid, count(*) AS ratings, count(DISTINCT uid) AS players FROM gpt WHERE tag = '20000' GROUP BY gid
+"""
+
 _SCORES = f"""{_PLAY_TAGS},
 sc0 AS (SELECT uid, tag, count(*) AS times, sum(CAST(round(rate * 1000) AS BIGINT)) AS sx FROM gpt GROUP BY uid, tag),
 sc AS (SELECT uid, tag, times,
