@@ -9,6 +9,7 @@ import pytest
 
 from conftest import assert_same, data_root, duck, rows_of_spark
 from playwise.plans import streaming as S
+from playwise.sources.tables import read_table
 from playwise.streaming import jobs
 
 
@@ -54,3 +55,26 @@ def test_streamed_days_are_complete(spark):
     days = {r[0] for r in early_rows}
     assert days
     assert rows_of_spark(final.filter(final.day.isin(list(days)))) == early_rows
+
+
+def test_catalogue_rows_never_change(spark):
+    """The original catalogue stays as it was, each game gets at most one typed
+    row over all batches, and rerunning a finished stream adds nothing."""
+    folder = os.path.join(data_root(), "odd")
+    replay = S._replay(spark, folder, "catalogue-test", 24 * 4)
+    merge = jobs.CatalogueMerge(f"{replay.root}/catalogue")
+    base = read_table(spark, folder, "game_catalogue").select("gid", "gt")
+    merge.create(base)
+    replay.run(lambda s: jobs.catalogue_writer(s, merge), "catalogue", chunks=3)
+    first = rows_of_spark(merge.table(spark))
+    replay.run(lambda s: jobs.catalogue_writer(s, merge), "catalogue")
+    table = merge.table(spark)
+    assert rows_of_spark(table.filter("batch = -1").select("gid", "gt")) == rows_of_spark(base)
+    after = rows_of_spark(table)
+    assert set(first) <= set(after)
+    typed = [r.gid for r in table.filter("batch >= 0 AND gt IS NOT NULL").select("gid").collect()]
+    assert len(typed) == len(set(typed))
+    assert not set(typed) & {r.gid for r in base.select("gid").collect()}
+    again = replay.run(lambda s: jobs.catalogue_writer(s, merge), "catalogue")
+    assert again == 0
+    assert rows_of_spark(merge.table(spark)) == after
