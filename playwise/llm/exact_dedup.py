@@ -30,13 +30,16 @@ def copy_groups(docs: DataFrame, key: Callable[[Column], Column] = text_key) ->
     by_key = saved(texts.groupBy("key").agg(
         F.count(F.lit(1)).alias("texts"), F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size")),
         "copy-groups")
-    out = ["doc_id", "key", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256")]
-    found = rows.join(by_key.filter("texts = 1"), "key").select(*out)
+    # Only digests travel to their group, not the texts again.
+    digests = rows.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256"))
+    out = ["doc_id", "keep_id", "group_size", "text_sha256"]
+    found = digests.join(by_key.filter("texts = 1"), "key").select(*out)
     clashes = by_key.filter("texts > 1").select("key")
     if not clashes.isEmpty():
         clashing = rows.join(clashes, "key", "left_semi")
         own = clashing.groupBy("key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        found = found.union(clashing.join(own, ["key", "text"]).select(*out))
+        found = found.union(clashing.join(own, ["key", "text"]).withColumn(
+            "text_sha256", F.sha2("text", 256)).select(*out))
     # Repeated rows share id and text; the first of them stands for all.
     first = F.row_number().over(Window.partitionBy("text_sha256", "doc_id").orderBy("doc_id")) == 1
     return found.select("doc_id", "keep_id", "group_size",
