@@ -176,8 +176,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, capacity: int
             for begin in range(0, batch.num_rows, 500):
                 out = []
                 some = batch.slice(begin, 500)
-                for doc_id, text in zip(some.column(0).to_pylist(), some.column(1).to_pylist()):
-                    ids = encoder.ids(text, end)
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.ids(some.column(1).to_pylist(), end)):
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
                         out.append((row, doc_id, piece, at // 4, len(part) // 4, part))

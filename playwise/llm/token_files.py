@@ -113,11 +113,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> DataFrame:
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, writer, part = TextEncoder(tokenizer), None, TaskContext.get().partitionId()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if writer is None:
-                    file = f"{path}/ids-{part:06d}-{uuid.uuid4().hex[:8]}.s8b"
-                    writer = ShardWriter(file)
-                writer.add(doc_id, encoder.ids(text, END))
+            if writer is None and batch.num_rows:
+                file = f"{path}/ids-{part:06d}-{uuid.uuid4().hex[:8]}.s8b"
+                writer = ShardWriter(file)
+            for begin in range(0, batch.num_rows, 500):
+                some = batch.slice(begin, 500)
+                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.ids(some.column(1).to_pylist(), END)):
+                    writer.add(doc_id, ids)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "file": [file], "n_tokens": [writer.total],

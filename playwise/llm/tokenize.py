@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from tokenizers import Tokenizer
 
 # Most distinct words whose ids a task keeps at hand.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+# Stands between the words that are encoded together.
+MARK = "\x01"
+TOGETHER = 1000
 
 
 class TextEncoder:
@@ -14,22 +19,39 @@ class TextEncoder:
     with word ends.
 
     Such a tokenizer treats every white-space separated word by itself, so ids are
-    looked up per word and only new words are encoded. ``ids`` equals
-    ``Tokenizer.encode(text, add_special_tokens=False).ids``.
+    looked up per word and only new words are encoded, many in one call with a mark
+    between them. The ids equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.
     """
 
     def __init__(self, path: str):
+        # Spark has already given every core a task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.mark = self._encode(MARK)
         self.known: dict[str, bytes] = {"": b""}
 
-    def ids(self, text: str, end: int) -> bytes:
-        """The ids of ``text`` and then ``end`` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known = {"": b""}
-                new = list({w for w in words if w})
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words)) + end.to_bytes(4, "little")
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        for at in range(0, len(words), TOGETHER):
+            part = words[at:at + TOGETHER]
+            ids = self._encode(f" {MARK} ".join(part))
+            data, start = ids.tobytes(), 0
+            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
+            for word, end in zip(part, ends.tolist()):
+                self.known[word] = data[start:end]
+                start = end + 4
+
+    def ids(self, texts: list[str], end: int) -> list[bytes]:
+        """For each text its ids and then ``end``, as little-endian unsigned 32-bit integers."""
+        words = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        new = set().union(*words).difference(self.known)
+        alone = [word for word in new if MARK in word] if len(self.mark) == 1 else new
+        for word in alone:
+            self.known[word] = self._encode(word).tobytes()
+        self._learn(list(new.difference(alone)))
+        last = end.to_bytes(4, "little")
+        return [b"".join(map(self.known.__getitem__, some)) + last for some in words]
