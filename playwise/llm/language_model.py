@@ -28,7 +28,7 @@ TOKENS = FREQUENT + ENDINGS
 EDGE = TOKENS
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
-BATCH = 1024
+BATCH = 4096
 RATE = 0.05
 # Documents of the first training sample and how often it is read.
 WARM_UP_DOCUMENTS, WARM_UP_PASSES = 400, 3
@@ -52,12 +52,12 @@ class Vocabulary(dict):
         return token
 
     def tokens(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int64)
+        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int16)
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(the tokens around each word, the word's own token) of texts one after another."""
-    gap = np.full(2, EDGE)
+    gap = np.full(2, EDGE, np.int16)
     joined = np.concatenate([part for text in texts for part in (gap, text)] + [gap])
     places = np.flatnonzero(joined != EDGE)
     return np.stack([joined[places + k] for k in AROUND]), joined[places]
@@ -75,41 +75,52 @@ class WindowNetwork:
         self.tables, self.bias, self.out, self.out_bias = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), SHAPES))
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(hidden layer, odds of every token, their sums) for a batch of windows."""
         hidden = np.tanh(sum(table[tokens] for table, tokens in zip(self.tables, around)) + self.bias)
-        logits = hidden @ self.out + self.out_bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits
+        odds = hidden @ self.out + self.out_bias
+        # Hidden values lie in [-1, 1], so this bounds the exponent; most often nothing can overflow.
+        if np.abs(self.out).sum(axis=0).max() + np.abs(self.out_bias).max() > 60:
+            odds -= odds.max(axis=1, keepdims=True)
+        np.exp(odds, out=odds)
+        return hidden, odds, odds @ np.ones(TOKENS, np.float32)
 
     def log_probability(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
         out = np.empty(len(word))
         for at in range(0, len(word), BATCH):
-            _, logits = self.forward(around[:, at:at + BATCH])
-            rows = np.arange(len(logits))
-            out[at:at + BATCH] = logits[rows, word[at:at + BATCH]] - np.log(np.exp(logits).sum(axis=1))
+            _, odds, sums = self.forward(around[:, at:at + BATCH])
+            own = odds[np.arange(len(odds)), word[at:at + BATCH]]
+            out[at:at + BATCH] = np.log(np.maximum(own, np.float32(1e-37)) / sums)
         return out
 
     def train(self, around: np.ndarray, word: np.ndarray, squares: list[np.ndarray]) -> None:
+        """One pass over the windows. The slope of the loss is the predicted probability less
+        1 for the right token; the two parts are summed apart, each where it is small."""
         for at in range(0, len(word), BATCH):
             seen, wanted = around[:, at:at + BATCH], word[at:at + BATCH]
-            hidden, logits = self.forward(seen)
-            error = np.exp(logits)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(wanted)), wanted] -= 1
-            error /= len(wanted)
-            back = (error @ self.out.T) * (1 - hidden * hidden)
-            tables = np.zeros_like(self.tables)
-            for table, tokens in zip(tables, seen):
-                order = np.argsort(tokens, kind="stable")
-                ranked = tokens[order]
-                starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
-                table[ranked[starts]] = np.add.reduceat(back[order], starts)
+            hidden, odds, sums = self.forward(seen)
+            share = 1 / (sums * len(wanted))
+            right = summed_by(wanted, np.column_stack([hidden, np.ones(len(hidden), np.float32)]), TOKENS) / len(wanted)
+            out = (hidden * share[:, None]).T @ odds - right[:, :-1].T
+            out_bias = share @ odds - right[:, -1]
+            back = ((odds @ self.out.T) * share[:, None] - self.out.T[wanted] / len(wanted)) * (1 - hidden * hidden)
+            tables = np.stack([summed_by(tokens, back, TOKENS + 1) for tokens in seen])
             for value, slope, square in zip((self.tables, self.bias, self.out, self.out_bias),
-                                            (tables, back.sum(0), hidden.T @ error, error.sum(0)), squares):
+                                            (tables, back.sum(0), out, out_bias), squares):
                 square += slope * slope
                 value -= RATE * slope / np.sqrt(square)
 
 
+def summed_by(tokens: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sums of the ``rows`` that share a token, in a table of ``size`` rows."""
+    order = np.argsort(tokens, kind="stable")
+    ranked = tokens[order]
+    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    out = np.zeros((size, rows.shape[1]), np.float32)
+    out[ranked[starts]] = np.add.reduceat(rows[order], starts)
+    return out
+
+
 def frequent_words(docs: DataFrame) -> list[str]:
     """The most frequent words, counted over every text; ties by the word."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(whole()), F.lit(WORD), 0)).alias("word"))

@@ -7,9 +7,10 @@ similarity says. The samples are cut into bands; texts that agree in a band meet
 bucket and are compared exactly. Linked texts form classes.
 
 * Exact copies are one text throughout; they never meet as pairs.
-* A bucket of n texts gives n - 1 pairs, each text with the bucket's leader, not n^2.
-  Texts that are not yet in the leader's class get another leader in the next round,
-  until LAST_ROUNDS rounds in a row find no link.
+* A bucket of n texts gives at most n - 1 pairs, each text with the bucket's leader, not
+  n^2. In the first round a text meets only one of its leaders, which brings large
+  families together; texts that are not in their leaders' classes by then meet all of
+  them, with other leaders every round, until LAST_ROUNDS rounds in a row find no link.
 * Document frequencies are counted over the whole corpus in BUCKETS hashed counters,
   a table that stays small however large the corpus is.
 """
@@ -180,17 +181,17 @@ def components(links: DataFrame) -> DataFrame:
     is reachable. Labels spread to neighbours and then follow their own labels, so long
     chains close in few rounds."""
     edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct(), "near-edges")
-    labels = saved(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label")), "near-labels")
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
     while True:
+        labels = saved(labels, "near-labels")
         spread = edges.join(labels.select(F.col("node").alias("a"), "label"), "a").groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("near"))
-        nearer = labels.join(spread, "node").select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        nearer = saved(nearer, "near-labels")
+        nearer = saved(labels.join(spread, "node").select(
+            "node", F.col("label").alias("old"), F.least("label", "near").alias("label")), "near-labels")
+        if nearer.filter("old <> label").isEmpty():
+            return labels
         follow = nearer.select(F.col("node").alias("label"), F.col("label").alias("next"))
-        new = saved(nearer.join(follow, "label").select("node", "old", F.col("next").alias("label")), "near-labels")
-        if new.filter("old <> label").isEmpty():
-            return new.select("node", "label")
-        labels = new.select("node", "label")
+        labels = nearer.join(follow, "label").select("node", F.col("next").alias("label"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -204,9 +205,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", whole().alias("text")).withColumn("key", text_key(F.col("text")))
     weights = Weights(document_frequencies(texts), docs.count())
     bands = banded(texts, weights).groupBy("key").agg(F.first("bands").alias("bands"))
-    places = bands.select("key", F.posexplode("bands").alias("band", "value"))
+    places = saved(bands, "near-bands").select("key", F.posexplode("bands").alias("band", "value"))
     shared = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "value")
-    places = saved(saved(places, "near-bands").join(saved(shared, "near-shared"), ["band", "value"]), "near-places")
+    places = saved(places.join(shared, ["band", "value"]), "near-places")
     wanted = places.select("key").distinct()
     read = saved(texts.select("key", "text").join(wanted, "key").groupBy("key").agg(F.first("text").alias("text")), "near-texts")
 
@@ -216,8 +217,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         here = places.join(labels, "key")
         order = F.struct(F.xxhash64(F.lit(turn), "key").alias("order"), "key", "label")
         leaders = here.groupBy("band", "value").agg(F.min(order).alias("leader"))
-        pairs = here.join(leaders, ["band", "value"]).filter("label <> leader.label").select(
-            F.col("key").alias("a"), F.col("leader.key").alias("b")).distinct()
+        led_by = here.join(leaders, ["band", "value"]).filter("label <> leader.label").groupBy(F.col("key").alias("a"))
+        if turn == 0:
+            pairs = led_by.agg(F.min("leader").alias("leader")).select("a", F.col("leader.key").alias("b"))
+        else:
+            pairs = led_by.agg(F.collect_set("leader.key").alias("b")).select("a", F.explode("b").alias("b"))
         leading = read.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
         led = read.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
         links = saved(similar(saved(pairs, "near-pairs").join(leading, "b").join(led, "a"), weights), "near-links")

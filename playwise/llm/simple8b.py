@@ -25,9 +25,13 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if n == 0:
         return np.zeros(0, "<u8"), np.zeros(0, "<u8")
     padded = np.concatenate([values, np.zeros(LONGEST, "<u8")])
+    widest = int(values.max())
     choice = np.full(n, ESCAPE, np.uint8)
     for selector in range(len(PACKINGS) - 1, -1, -1):
         count, bits = PACKINGS[selector]
+        if widest >> bits == 0:
+            choice[:] = selector
+            continue
         wide = np.concatenate([[0], np.cumsum(padded >= np.uint64(1 << bits), dtype=np.int32)])
         choice[wide[count:count + n] == wide[:n]] = selector
     step = COUNTS[choice].tolist()

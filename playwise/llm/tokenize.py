@@ -29,6 +29,14 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._encode(MARK)
         self.known: dict[str, bytes] = {"": b""}
+        self.folds = np.array_equal(self._encode("Ab CD"), self._encode("ab cd"))
+
+    def _plain(self, text: str) -> str:
+        """``text`` with spaces between its words, in lower case where that changes no
+        id: the vocabulary ignores case and no special token can be meant."""
+        if self.folds and text.isascii() and "<" not in text:
+            text = text.lower()
+        return text.replace("\n", " ").replace("\t", " ")
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -45,7 +53,7 @@ class TextEncoder:
 
     def ids(self, texts: list[str], end: int) -> list[bytes]:
         """For each text its ids and then ``end``, as little-endian unsigned 32-bit integers."""
-        words = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        words = [self._plain(text).split(" ") for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
         new = set().union(*words).difference(self.known)
