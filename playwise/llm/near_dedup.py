@@ -7,10 +7,10 @@ similarity says. The samples are cut into bands; texts that agree in a band meet
 bucket and are compared exactly. Linked texts form classes.
 
 * Exact copies are one text throughout; they never meet as pairs.
-* A bucket of n texts gives at most n - 1 pairs, each text with the bucket's leader, not
-  n^2. In the first round a text meets only one of its leaders, which brings large
-  families together; texts that are not in their leaders' classes by then meet all of
-  them, with other leaders every round, until LAST_ROUNDS rounds in a row find no link.
+* A text is compared with the leaders of its buckets, so n texts give at most BANDS * n
+  pairs in a round, however large a bucket is. In the first round a text meets only one
+  leader, which brings large families together. Texts that are not in their leaders'
+  classes by then meet other leaders in every round, until LAST_ROUNDS rounds find no link.
 * Document frequencies are counted over the whole corpus in BUCKETS hashed counters,
   a table that stays small however large the corpus is.
 """
@@ -216,12 +216,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     while idle < LAST_ROUNDS:
         here = places.join(labels, "key")
         order = F.struct(F.xxhash64(F.lit(turn), "key").alias("order"), "key", "label")
-        leaders = here.groupBy("band", "value").agg(F.min(order).alias("leader"))
-        led_by = here.join(leaders, ["band", "value"]).filter("label <> leader.label").groupBy(F.col("key").alias("a"))
-        if turn == 0:
-            pairs = led_by.agg(F.min("leader").alias("leader")).select("a", F.col("leader.key").alias("b"))
-        else:
-            pairs = led_by.agg(F.collect_set("leader.key").alias("b")).select("a", F.explode("b").alias("b"))
+        leaders = here.groupBy("band", "value").agg(
+            F.min(order).alias("leader"), F.min("label").alias("least"), F.max("label").alias("most"))
+        # A bucket whose texts are all in one class has nothing left to find.
+        unsettled = saved(here.join(leaders.filter("least <> most").drop("least", "most"), ["band", "value"]), "near-places")
+        places = unsettled.select("key", "band", "value")
+        led_by = unsettled.filter("label <> leader.label").groupBy(F.col("key").alias("a"))
+        # A text has at most BANDS leaders.
+        met = F.collect_set("leader.key") if turn else F.array(F.min("leader").getField("key"))
+        pairs = led_by.agg(met.alias("b")).select("a", F.explode("b").alias("b"))
         leading = read.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
         led = read.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
         links = saved(similar(saved(pairs, "near-pairs").join(leading, "b").join(led, "a"), weights), "near-links")
