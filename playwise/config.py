@@ -51,10 +51,6 @@ class Params:
     max_prefs_per_user: int = 10
     min_points: int = 2
     max_similar_per_item: int = 100
-    # Users with fewer prefs take no part in the similarity phase.
-    min_prefs_per_user: int = 1
-    # Cap on a user's prefs entering the pair join; None keeps every pref.
-    max_prefs_in_similarity: int | None = None
     # Similar-games list.
     similar_items: int = 35
     similar_threshold: float = 0.10

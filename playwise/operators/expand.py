@@ -33,14 +33,14 @@ ROWS_PER_TASK = 2_000_000
 # A heavy user's games are split into blocks of this many, so one cell of block
 # pairs yields at most about ROWS_PER_TASK pairs.
 BLOCK = math.isqrt(ROWS_PER_TASK)
-# Most buckets a hot key is split into (its other side is copied that often).
-MAX_BUCKETS = 256
+# Most partitions of one join; beyond it tasks get longer instead of more numerous.
+MAX_PARTITIONS = 100_000
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Partitions for a join producing ``rows`` rows: enough for ROWS_PER_TASK
     each, and at least one per core of the cluster."""
-    return max(spark.sparkContext.defaultParallelism, -(-int(rows) // ROWS_PER_TASK), 1)
+    return max(spark.sparkContext.defaultParallelism, min(-(-int(rows) // ROWS_PER_TASK), MAX_PARTITIONS), 1)
 
 
 def self_pairs(df: DataFrame, key: str, item: str, value: str | None = None) -> DataFrame:
@@ -97,7 +97,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, spread: str,
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
     load = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_v"))
-    buckets = F.least(F.lit(MAX_BUCKETS), F.greatest(F.lit(1), F.ceil(F.col("_v") / F.lit(ROWS_PER_TASK))))
+    buckets = F.greatest(F.lit(1), F.ceil(F.col("_v") / F.lit(ROWS_PER_TASK)))
     load = load.select(key, "_v", buckets.cast("int").alias("_b")).checkpoint()
     total = load.agg(F.sum("_v")).first()[0] or 0
     parts = partitions_for(spark, total)

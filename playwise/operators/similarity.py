@@ -26,14 +26,6 @@ def cap_user_prefs(prefs: DataFrame, k: int, seed: int, user="uid", item="gid")
     return sample_n(prefs, user, item, k, seed)
 
 
-def drop_light_users(prefs: DataFrame, k: int, user="uid") -> DataFrame:
-    """Prefs of users with at least ``k`` prefs; all prefs when ``k`` <= 1."""
-    if k <= 1:
-        return prefs
-    users = prefs.groupBy(user).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k).select(user)
-    return prefs.join(users, user, "left_semi")
-
-
 def item_stats(prefs: DataFrame, item="gid", x="x") -> DataFrame:
     return prefs.groupBy(item).agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"),
                                    F.sum(F.col(x) * F.col(x)).alias("q"))

@@ -25,17 +25,13 @@ from .ratings import MERGED_RATINGS_SQL, PREFS_SQL, cf_prefs, merged_ratings
 
 # ---------------------------------------------------------------- building blocks
 
-def pair_stats_of(prefs: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Pair sums of the prefs, without users below ``min_prefs_per_user`` and,
-    optionally, with heavy users capped first."""
-    prefs = sim.drop_light_users(prefs, params.min_prefs_per_user)
-    if params.max_prefs_in_similarity is not None:
-        prefs = sim.cap_user_prefs(prefs, params.max_prefs_in_similarity, params.seed)
+def pair_stats_of(prefs: DataFrame) -> DataFrame:
+    """Pair sums of all prefs."""
     return sim.pair_stats(prefs)
 
 
-def pearson_of(prefs: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    return sim.similarity(pair_stats_of(prefs, params), "pearson")
+def pearson_of(prefs: DataFrame) -> DataFrame:
+    return sim.similarity(pair_stats_of(prefs), "pearson")
 
 
 def candidate_games(spark: SparkSession, folder: str, prefs: DataFrame) -> DataFrame:
@@ -130,7 +126,7 @@ def item_similarity_all_measures(spark: SparkSession, folder: str, run_date=DEFA
 
 def top_similar_items(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """The ``max_similar_per_item`` most similar neighbours of each game."""
-    pearson = pearson_of(cf_prefs(spark, folder, run_date, params), params)
+    pearson = pearson_of(cf_prefs(spark, folder, run_date, params))
     both = sim.mirror(pearson).select("item", F.col("other").alias("neighbour"), "sim")
     return top_n(both, "item", [F.col("sim").desc(), F.col("neighbour")], params.max_similar_per_item, "rank")
 
@@ -138,7 +134,7 @@ def top_similar_items(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DAT
 def similar_games_list(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Per game its most similar mini games above the threshold, as a JSON list."""
     prefs = cf_prefs(spark, folder, run_date, params)
-    kept = similar_list(pearson_of(prefs, params), mini_games(read_table(spark, folder, "game_catalogue")), params)
+    kept = similar_list(pearson_of(prefs), mini_games(read_table(spark, folder, "game_catalogue")), params)
     return to_json_lists(kept, "gid", "target", "sim", "rank")
 
 
@@ -151,13 +147,13 @@ def pruned_user_prefs(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DAT
 def cf_predicted_ratings(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Predicted rating of each unrated candidate game per user."""
     prefs = cf_prefs(spark, folder, run_date, params)
-    return predicted(spark, folder, prefs, sim.mirror(pearson_of(prefs, params)), params)
+    return predicted(spark, folder, prefs, sim.mirror(pearson_of(prefs)), params)
 
 
 def cf_boolean_scores(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Boolean-data scores: summed Tanimoto similarity to the user's games."""
     prefs = cf_prefs(spark, folder, run_date, params).withColumn("x", F.lit(1).cast("bigint"))
-    sims = sim.mirror(sim.similarity(pair_stats_of(prefs, params), "tanimoto"))
+    sims = sim.mirror(sim.similarity(pair_stats_of(prefs), "tanimoto"))
     return predict(prefs, sims, prefs, candidate_games(spark, folder, prefs), params.min_points, boolean=True)
 
 

@@ -45,11 +45,17 @@ def write_daily_ratings(ratings: DataFrame, path: str) -> None:
 
 
 def backfill(spark: SparkSession, folder: str, target: str, start, end, params: Params = DEFAULT) -> int:
-    """Recompute and replace the day partitions of [start, end) in ``target``."""
-    rows = backfill_daily_ratings(spark, folder, start, end, params)
+    """Recompute and replace the day partitions of [start, end) in ``target``. A day that
+    has no ratings any more is overwritten by an empty partition."""
+    checkpoint_root(spark)
+    rows = backfill_daily_ratings(spark, folder, start, end, params).checkpoint()
     write_daily_ratings(rows, target)
-    return spark.read.parquet(target).filter(
-        (F.col("day") >= F.lit(as_date(start))) & (F.col("day") < F.lit(as_date(end)))).count()
+    inside = spark.read.parquet(target).filter(
+        (F.col("day") >= F.lit(as_date(start))) & (F.col("day") < F.lit(as_date(end))))
+    # At most one row per day of the range.
+    for stale in inside.select("day").distinct().join(rows.select("day").distinct(), "day", "left_anti").collect():
+        rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/day={stale['day']}")
+    return rows.count()
 
 
 _DAILY_BODY = """

@@ -1,7 +1,7 @@
 """Published recommendation lists: ``[{"gid": score}, ...]`` per owner and kind.
 
-A list is accepted when its text is a JSON array whose elements are all one-key
-objects; anything else is quarantined by list id. Rule lists (kind game_rule)
+A list is accepted when its whole text is one strict JSON array whose elements are all
+one-key objects; anything else is quarantined by list id. Rule lists (kind game_rule)
 carry ``"confidence-support"`` strings as values.
 """
 
@@ -15,11 +15,20 @@ USER_KINDS = ("user_cf", "user_tag")
 KINDS = ("user_cf", "user_tag", "game_sim", "game_rule")
 
 
+# Standard JSON only: double quotes, no NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _array(element: str):
+    """recs as one JSON array of ``element``, or null. The parser stops after the first
+    value of a text; inside another array, text that follows the list is an error."""
+    whole = F.from_json(F.concat(F.lit("["), F.col("recs"), F.lit("]")), f"array<array<{element}>>", STRICT)
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
+
+
 def _parsed(lists: DataFrame) -> DataFrame:
-    arr = F.from_json(F.col("recs"), "array<map<string,string>>")
-    text = F.trim(F.col("recs"))
-    ok = (arr.isNotNull() & text.startswith("[") & text.endswith("]")
-          & F.forall(arr, lambda m: F.coalesce(F.size(m) == 1, F.lit(False))))
+    arr = _array("map<string,string>")
+    ok = arr.isNotNull() & F.forall(arr, lambda m: F.coalesce(F.size(m) == 1, F.lit(False)))
     return lists.withColumn("_arr", arr).withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
@@ -47,7 +56,7 @@ def list_elements(lists: DataFrame) -> DataFrame:
 
 
 def list_lengths(lists: DataFrame) -> DataFrame:
-    """Length of each accepted list (repeats counted)."""
-    p = _parsed(lists).filter(F.col("_ok"))
+    """Length of each list that is a JSON array, whatever its elements are (repeats counted)."""
     n = F.size("_arr").cast("int")
-    return p.select("list_id", "kind", "id", n.alias("n"), (n > 20).alias("is_long"))
+    return lists.withColumn("_arr", _array("string")).filter(F.col("_arr").isNotNull()).select(
+        "list_id", "kind", "id", n.alias("n"), (n > 20).alias("is_long"))

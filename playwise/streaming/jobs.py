@@ -6,22 +6,21 @@ Late rows. A row is accepted when it arrives (``ingest_ts``) at most
 explicit filter on each row's own times, so which rows count never depends on
 how arrivals were cut into micro-batches or where the stream was restarted.
 
-The event-time watermark only frees state. Its delay is ``lateness_days + 1``
-days plus one second, which provably never drops an accepted row when the log
-is read in arrival order: every row of an earlier batch arrived no later than
-the current row, and an accepted row of day D arrives by D + lateness + 1 day,
-so the watermark stays below D. A day is emitted, once and complete, when the
-watermark passes its end.
-
-End of log. A stream does not know that its input has ended, so the days whose
-watermark has not passed yet are still open. :func:`sealed_ratings` and
-:func:`sealed_play_counts` close them by computing exactly those days in batch
-from the landed rows with the same rules; the sealed days come from the stream.
+Closing a day. Rows land in one folder per micro-batch, by UTC day. A day is closed when
+a row has arrived after the day's deadline: no row that arrives later can be accepted for
+it. It is then computed, once and complete, from the rows that landed for it. Only arrival
+times decide, so a row whose clock runs ahead never closes a day early.
+
+End of log. A stream does not know that its input has ended, so the last days are still
+open. :func:`sealed_ratings` and :func:`sealed_play_counts` close them by computing exactly
+those days in batch from the landed rows with the same rules.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,38 +36,49 @@ PLAY_COUNT_SCHEMA = "day date, gid string, plays bigint, players bigint"
 def accepted(actions: DataFrame, lateness_days: int = LATENESS_DAYS, ts: str = "ts",
              arrival: str = "ingest_ts") -> DataFrame:
     """Rows that arrive at most ``lateness_days`` after the end of their UTC day."""
-    deadline = F.timestamp_micros(day_start_micros(utc_day(ts)) + F.lit((lateness_days + 1) * MICROS_PER_DAY))
-    return actions.filter(col(arrival) <= deadline)
+    return actions.filter(col(arrival) <= deadline(utc_day(ts), lateness_days))
 
 
-def watermark_delay(lateness_days: int = LATENESS_DAYS) -> str:
-    return f"{lateness_days + 1} days 1 second"
+def deadline(day: Column, lateness_days: int = LATENESS_DAYS) -> Column:
+    """The last arrival time at which a row of ``day`` is accepted."""
+    return F.timestamp_micros(day_start_micros(day) + F.lit((lateness_days + 1) * MICROS_PER_DAY))
 
 
-def _deduplicated(stream: DataFrame, lateness_days: int) -> DataFrame:
-    """Accepted rows under the watermark, each event id once."""
-    return (accepted(stream, lateness_days)
-            .withWatermark("ts", watermark_delay(lateness_days))
-            .dropDuplicatesWithinWatermark(["event_id"]))
+class DayTable:
+    """Keeps the table ``sink`` of whole days, one partition per day.
 
+    Micro-batch N overwrites only its own landed folder and writes the days that close
+    with it, so a batch replayed after a failure writes the same rows again. Rows must
+    arrive in the order of ``ingest_ts`` from batch to batch.
+    """
 
-# ---------------------------------------------------------------- daily ratings
+    def __init__(self, sink: str, compute: Callable[[DataFrame], DataFrame], lateness_days: int):
+        self.sink, self.landed = sink.rstrip("/"), f"{sink.rstrip('/')}-landed"
+        self.compute, self.lateness_days = compute, lateness_days
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = accepted(batch, self.lateness_days).withColumn("event_day", utc_day("ts"))
+        rows.write.mode("overwrite").partitionBy("event_day").parquet(f"{self.landed}/batch={batch_id}")
+        newest = batch.agg(F.max("ingest_ts")).first()[0]
+        landed = batch.sparkSession.read.schema(
+            f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in batch.schema)}, batch bigint, event_day date"
+        ).parquet(self.landed).filter(F.col("batch") <= batch_id)
+        before = landed.filter(F.col("batch") < batch_id).agg(F.max("ingest_ts")).first()[0]
+        closes = deadline(F.col("event_day"), self.lateness_days)
+        ready = landed.filter(closes < F.lit(newest))
+        if before is not None:
+            ready = ready.filter(closes >= F.lit(before))
+        (self.compute(ready.drop("batch", "event_day")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.sink))
 
-def rating_stream(stream: DataFrame, params: Params = DEFAULT, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Daily ratings of the accepted rows, emitted per day once it is final."""
-    valid = stream.filter(F.col("action").isin(*VALID_ACTIONS))
-    rows = (_deduplicated(valid, lateness_days)
-            .select("event_id", "action", "ts", "gid", "uid", action_lang().alias("lang"),
-                    F.window("ts", "1 day").alias("day_window")))
-    rated = rate_actions(rows, params, keys=("day_window", "uid", "lang", "gid"))
-    return rated.select(utc_day(F.col("day_window.start")).alias("day"), "uid", "lang", "gid", "rate")
 
+# ---------------------------------------------------------------- daily ratings
 
 def rating_writer(stream: DataFrame, sink: str, params: Params = DEFAULT,
                   lateness_days: int = LATENESS_DAYS) -> DataStreamWriter:
-    """Append each final day to the parquet table ``sink``, one partition per day."""
-    return (rating_stream(stream, params, lateness_days).writeStream.outputMode("append")
-            .format("parquet").partitionBy("day").option("path", sink))
+    """Write the ratings of each closed day to the parquet table ``sink``."""
+    return stream.writeStream.foreachBatch(
+        DayTable(sink, lambda rows: batch_ratings(rows, params, lateness_days), lateness_days))
 
 
 def batch_ratings(actions: DataFrame, params: Params = DEFAULT, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -83,42 +93,27 @@ def _last_day(table: DataFrame):
     return table.agg(F.max("day")).first()[0]
 
 
-def _seal(streamed: DataFrame, open_rows: DataFrame) -> DataFrame:
-    """Days the stream emitted, plus the open days after them computed in batch."""
+def _seal(streamed: DataFrame, landed: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The days the stream has closed, plus the open days after them computed in batch."""
     last = _last_day(streamed)
     if last is not None:
-        open_rows = open_rows.filter(F.col("day") > F.lit(last))
-    return streamed.unionByName(open_rows)
+        landed = landed.filter(utc_day("ts") > F.lit(last))
+    return streamed.unionByName(compute(landed))
 
 
 def sealed_ratings(spark: SparkSession, sink: str, landed: DataFrame, params: Params = DEFAULT,
                    lateness_days: int = LATENESS_DAYS) -> DataFrame:
     """Ratings after the end of the log: the sink's days plus the open days."""
     streamed = spark.read.schema(RATING_SCHEMA).parquet(sink).select("day", "uid", "lang", "gid", "rate")
-    return _seal(streamed, batch_ratings(landed, params, lateness_days))
+    return _seal(streamed, landed, lambda rows: batch_ratings(rows, params, lateness_days))
 
 
 # ---------------------------------------------------------------- play counts
 
-def play_count_stream(stream: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Accepted plays and distinct players per (day, game), emitted per day once final.
-
-    Distinct players are exact: a first aggregation keeps one row per (day, game,
-    user), a second one counts those rows, both under the same watermark.
-    """
-    hb = stream.filter(F.col("action") == HEARTBEAT)
-    per_user = (_deduplicated(hb, lateness_days)
-                .groupBy(F.window("ts", "1 day").alias("day_window"), "gid", "uid")
-                .agg(F.count(F.lit(1)).alias("plays")))
-    per_game = per_user.groupBy("day_window", "gid").agg(F.sum("plays").alias("plays"),
-                                                         F.count(F.lit(1)).alias("players"))
-    return per_game.select(utc_day(F.col("day_window.start")).alias("day"), "gid",
-                           F.col("plays").cast("bigint").alias("plays"), F.col("players").cast("bigint").alias("players"))
-
-
 def play_count_writer(stream: DataFrame, sink: str, lateness_days: int = LATENESS_DAYS) -> DataStreamWriter:
-    return (play_count_stream(stream, lateness_days).writeStream.outputMode("append")
-            .format("parquet").partitionBy("day").option("path", sink))
+    """Write accepted plays and distinct players of each closed day to the table ``sink``."""
+    return stream.writeStream.foreachBatch(
+        DayTable(sink, lambda rows: batch_play_counts(rows, lateness_days), lateness_days))
 
 
 def batch_play_counts(actions: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
@@ -132,7 +127,7 @@ def batch_play_counts(actions: DataFrame, lateness_days: int = LATENESS_DAYS) ->
 def sealed_play_counts(spark: SparkSession, sink: str, landed: DataFrame,
                        lateness_days: int = LATENESS_DAYS) -> DataFrame:
     streamed = spark.read.schema(PLAY_COUNT_SCHEMA).parquet(sink).select("day", "gid", "plays", "players")
-    return _seal(streamed, batch_play_counts(landed, lateness_days))
+    return _seal(streamed, landed, lambda rows: batch_play_counts(rows, lateness_days))
 
 
 # ---------------------------------------------------------------- catalogue

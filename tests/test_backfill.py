@@ -31,3 +31,14 @@ def test_backfill_replaces_only_its_days(spark):
     before = rows_of_spark(table.select(*want.columns))
     ratings.backfill(spark, folder, target, "2026-11-05", "2026-11-12")
     assert rows_of_spark(spark.read.parquet(target).select(*want.columns)) == before
+
+
+def test_backfill_clears_days_without_actions(spark):
+    """A day of the range that has no actions any more loses its old rows."""
+    target = tempfile.mkdtemp(prefix="backfill-test-") + "/daily"
+    planted = spark.createDataFrame([("u-planted", "en", "g-planted", 1.0, dt.date(2026, 1, 6)),
+                                     ("u-kept", "en", "g-kept", 2.0, dt.date(2026, 1, 20))],
+                                    "uid string, lang string, gid string, rate double, day date")
+    ratings.write_daily_ratings(planted, target)
+    assert ratings.backfill(spark, sf_dir("sf0.001"), target, "2026-01-05", "2026-01-12") == 0
+    assert [r.uid for r in spark.read.parquet(target).collect()] == ["u-kept"]

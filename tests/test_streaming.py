@@ -3,14 +3,18 @@ resuming a stream at other points gives the same rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_root, duck, rows_of_spark
 from playwise.plans import streaming as S
 from playwise.sources.tables import read_table
+from playwise.session import scratch_path
 from playwise.streaming import jobs
+from playwise.streaming.replay import ArrivalReplay
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -48,7 +52,7 @@ def test_streamed_days_are_complete(spark):
     replay = S._replay(spark, folder, "complete-test", 24 * 5)
     sink = f"{replay.root}/plays"
     replay.run(lambda s: jobs.play_count_writer(s, sink), "plays", chunks=3)
-    early = spark.read.schema(jobs.PLAY_COUNT_SCHEMA).parquet(sink)
+    early = spark.read.schema(jobs.PLAY_COUNT_SCHEMA).parquet(sink).select("day", "gid", "plays", "players")
     early_rows = rows_of_spark(early)
     replay.run(lambda s: jobs.play_count_writer(s, sink), "plays")
     final = jobs.sealed_play_counts(spark, sink, S._landed(spark, replay))
@@ -78,3 +82,23 @@ def test_catalogue_rows_never_change(spark):
     again = replay.run(lambda s: jobs.catalogue_writer(s, merge), "catalogue")
     assert again == 0
     assert rows_of_spark(merge.table(spark)) == after
+
+
+def test_rows_dated_ahead_of_their_arrival_drop_nothing(spark):
+    """Made-up heartbeats: two clocks run weeks ahead; every accepted row still counts,
+    whether the stream runs at once or is resumed after each chunk."""
+    t = lambda day, hour: dt.datetime(2026, 11, day, hour, tzinfo=dt.timezone.utc)
+    rows = [(1, "hb", t(1, 1), "g1", "u1", t(1, 2)), (2, "hb", t(20, 1), "g1", "u2", t(1, 3)),
+            (3, "hb", t(28, 1), "g2", "u2", t(1, 4)), (4, "hb", t(12, 1), "g1", "u3", t(12, 2)),
+            (5, "hb", t(15, 1), "g1", "u4", t(15, 2)), (6, "hb", t(12, 5), "g1", "u5", t(15, 3))]
+    log = spark.createDataFrame(rows, "event_id bigint, action string, ts timestamp, gid string, uid string, ingest_ts timestamp")
+    log = log.withColumns({c: F.lit("en") for c in ("l", "cl")})
+    for chunk_hours in (24, 24 * 30):
+        replay = ArrivalReplay(spark, log, scratch_path(spark, "ahead-test"), chunk_hours=chunk_hours)
+        replay.run(lambda s: jobs.rating_writer(s, f"{replay.root}/r"), "r")
+        replay.run(lambda s: jobs.play_count_writer(s, f"{replay.root}/p"), "p")
+        ratings = jobs.sealed_ratings(spark, f"{replay.root}/r", S._landed(spark, replay))
+        plays = jobs.sealed_play_counts(spark, f"{replay.root}/p", S._landed(spark, replay))
+        assert sorted((r.day.day, r.uid) for r in ratings.collect()) == [
+            (1, "u1"), (12, "u3"), (15, "u4"), (20, "u2"), (28, "u2")]
+        assert sum(r.plays for r in plays.collect()) == 5

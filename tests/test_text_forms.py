@@ -1,12 +1,12 @@
 """Text forms of preferences and baskets round-trip exactly, malformed lines are
-dropped, and the minimum prefs per user in the similarity phase matches SQL."""
+dropped, and only strict JSON counts as a published list."""
 
 from __future__ import annotations
 
-from conftest import assert_same, duck, rows_of_spark, sf_dir
-from playwise.config import DEFAULT
+from conftest import rows_of_spark, sf_dir
 from playwise.operators import rules as R
-from playwise.plans import cf, ratings
+from playwise.plans import ratings
+from playwise.sources import published
 from playwise.sources.catalogue import mini_games
 from playwise.sources.tables import read_table
 from playwise.sources.text import baskets_from_text, baskets_to_text, prefs_from_text, prefs_to_text
@@ -40,16 +40,11 @@ def test_baskets_from_messy_text(spark):
     assert rows_of_spark(baskets_from_text(lines)) == [(1, ["g1", "g2"]), (3, ["g3"])]
 
 
-def test_min_prefs_per_user_in_similarity(spark):
-    folder = sf_dir("sf0.001")
-    params = DEFAULT.with_(min_prefs_per_user=3)
-    got = cf.pair_stats_of(ratings.cf_prefs(spark, folder), params).select("item_a", "item_b", "c", "d", "n_a", "n_b")
-    sql = f"""WITH p0 AS ({ratings.PREFS_SQL}),
-    p AS (SELECT * FROM p0 WHERE uid IN (SELECT uid FROM p0 GROUP BY uid HAVING count(*) >= 3)),
-    st AS (SELECT gid, count(*) AS n FROM p GROUP BY gid)
-    SELECT a.gid AS item_a, b.gid AS item_b, count(*) AS c, sum(a.x * b.x) AS d,
-           any_value(sa.n) AS n_a, any_value(sb.n) AS n_b
-    FROM p a JOIN p b ON a.uid = b.uid AND a.gid < b.gid
-    JOIN st sa ON sa.gid = a.gid JOIN st sb ON sb.gid = b.gid
-    GROUP BY a.gid, b.gid"""
-    assert_same(got, duck(folder), sql)
+def test_published_lists_are_strict_json(spark):
+    # Made-up lists: only whole, standard JSON counts.
+    texts = ['[{"g1":1.5},{"g2":2}]', '[{"a":1}] junk ]', "[{'a':1}]", "[1,2]", '[{"a":1,"b":2}]', "[]", '[{"a":', None]
+    lists = spark.createDataFrame([(i, "user_cf", "u", t) for i, t in enumerate(texts)],
+                                  "list_id bigint, kind string, id string, recs string")
+    assert {(r.list_id, r.gid) for r in published.list_elements(lists).collect()} == {(0, "g1"), (0, "g2")}
+    assert {r.list_id: r.n for r in published.list_lengths(lists).collect()} == {0: 2, 3: 2, 4: 1, 5: 0}
+    assert {r.list_id for r in published.malformed_lists(lists).collect()} == {1, 2, 3, 4, 6, 7}
