@@ -94,11 +94,12 @@ def test_rows_dated_ahead_of_their_arrival_drop_nothing(spark):
     log = spark.createDataFrame(rows, "event_id bigint, action string, ts timestamp, gid string, uid string, ingest_ts timestamp")
     log = log.withColumns({c: F.lit("en") for c in ("l", "cl")})
     for chunk_hours in (24, 24 * 30):
-        replay = ArrivalReplay(spark, log, scratch_path(spark, "ahead-test"), chunk_hours=chunk_hours)
-        replay.run(lambda s: jobs.rating_writer(s, f"{replay.root}/r"), "r")
-        replay.run(lambda s: jobs.play_count_writer(s, f"{replay.root}/p"), "p")
-        ratings = jobs.sealed_ratings(spark, f"{replay.root}/r", S._landed(spark, replay))
-        plays = jobs.sealed_play_counts(spark, f"{replay.root}/p", S._landed(spark, replay))
+        replays = [ArrivalReplay(spark, log, scratch_path(spark, "ahead-test"), chunk_hours=chunk_hours) for _ in range(2)]
+        sinks = [f"{replay.root}/days" for replay in replays]
+        replays[0].run(lambda s: jobs.rating_writer(s, sinks[0]), "ratings")
+        replays[1].run(lambda s: jobs.play_count_writer(s, sinks[1]), "plays")
+        ratings = jobs.sealed_ratings(spark, sinks[0], S._landed(spark, replays[0]))
+        plays = jobs.sealed_play_counts(spark, sinks[1], S._landed(spark, replays[1]))
         assert sorted((r.day.day, r.uid) for r in ratings.collect()) == [
             (1, "u1"), (12, "u3"), (15, "u4"), (20, "u2"), (28, "u2")]
         assert sum(r.plays for r in plays.collect()) == 5
