@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import documents, saved, text_key, whole
+from .common import documents, saved, slices, text_key, whole
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -79,7 +79,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     """Number of documents per hashed counter, over all of ``texts`` (text)."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, found = Shingler(), np.zeros(BUCKETS, np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 found += np.bincount(np.unique(shingler.shingles(text)[0] % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         hit = np.flatnonzero(found)
@@ -135,7 +135,7 @@ def banded(texts: DataFrame, weights: Weights) -> DataFrame:
     """(key, bands) for the texts (key, text) that have a word; equal texts of a task once."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, places = Shingler(), np.arange(1, ROWS + 1, dtype=np.uint64) * np.uint64(BASE)
-        for batch in batches:
+        for batch in slices(batches):
             found = {}
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if key in found:
@@ -164,7 +164,7 @@ def similar(pairs: DataFrame, weights: Weights) -> DataFrame:
             recent.move_to_end(key)
             return recent[key]
 
-        for batch in batches:
+        for batch in slices(batches):
             keep = []
             for a, b, text_a, text_b in zip(*(column.to_pylist() for column in batch.columns)):
                 (one, weight_one), (two, weight_two) = weighted(a, text_a), weighted(b, text_b)

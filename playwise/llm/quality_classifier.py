@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, fold, saved
+from .common import documents, fold, saved, slices
 
 # At most so many labelled documents are learned from, chosen by a hash.
 MAX_LABELS = 20_000
@@ -139,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
 def scored(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id, held_out, score and predicted for every row of ``docs``; a null text is empty."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = model.score(described(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(found, pa.float64())],
                                              ["doc_id", "held_out", "score"])
