@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, DEFAULT_RUN_DATE, HEARTBEAT, Params, as_date
 from ..functions.columns import day_start_micros, game_type, md5_prefix_value, utc_day
 from ..operators.indexing import dense_index
+from ..session import checkpoint_root
 from ..sources import action_keys as ak
 from ..sources.actions import distinct_events, in_days, plays, valid_actions
 from ..sources.catalogue import mini_games, web_games
@@ -86,12 +87,22 @@ def daily_game_engagement(spark: SparkSession, folder: str) -> DataFrame:
                     "from_rec")
 
 
+# Estimates up to this are replaced by exact counts, so that 100 players are always 100.
+RECOUNTED = 110
+
+
 def distinct_players_per_game_approx(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
-    """Approximate distinct players per game and day from mergeable HLL sketches:
-    exact at small counts, about 1 % relative error (lg_k = 14) beyond."""
+    """Approximate distinct players per game and day from mergeable HLL sketches, about 1 %
+    relative error (lg_k = 14). Games with few players are counted exactly."""
     p = plays(_actions(spark, folder))
     g = p.groupBy("day", "gid").agg(F.hll_sketch_agg("uid", lg_k).alias("_sketch"))
-    return g.select("day", "gid", F.hll_sketch_estimate("_sketch").alias("players"))
+    estimates = g.select("day", "gid", F.hll_sketch_estimate("_sketch").alias("players"))
+    checkpoint_root(spark)
+    estimates = estimates.checkpoint()
+    small = F.col("players") <= RECOUNTED
+    recounted = p.join(estimates.filter(small).select("day", "gid"), ["day", "gid"]).groupBy("day", "gid").agg(
+        F.countDistinct("uid").alias("players"))
+    return estimates.filter(~small).union(recounted)
 
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:

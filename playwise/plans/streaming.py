@@ -46,6 +46,15 @@ def streaming_play_counts(spark: SparkSession, folder: str, chunk_hours: int = D
     return jobs.sealed_play_counts(spark, sink, _landed(spark, replay), lateness_days)
 
 
+def streaming_late_rows_report(spark: SparkSession, folder: str, chunk_hours: int = DEFAULT_CHUNK_HOURS,
+                               lateness_days: int = jobs.LATENESS_DAYS) -> DataFrame:
+    """Rows the day streams reject as late, per day and arrival delay."""
+    replay = _replay(spark, folder, "stream-late", chunk_hours)
+    sink = f"{replay.root}/late"
+    replay.run(lambda s: jobs.late_row_writer(s, sink, lateness_days), "late")
+    return jobs.late_row_report(spark.read.schema("event_id bigint, action string, ts timestamp, ingest_ts timestamp").parquet(sink))
+
+
 def streaming_catalogue_upsert(spark: SparkSession, folder: str, chunk_hours: int = DEFAULT_CHUNK_HOURS) -> DataFrame:
     """The catalogue after the stream merged every game of the log into it."""
     replay = _replay(spark, folder, "stream-catalogue", chunk_hours)
@@ -80,6 +89,15 @@ SELECT CAST(ts AS DATE) AS day, gid, count(DISTINCT event_id) AS plays, count(DI
 FROM a WHERE action = 'hb' GROUP BY 1, 2
 """
 
+# Rows that arrive more than one day after the end of their day.
+STREAMING_LATE_ROWS_REPORT_SQL = """SELECT CAST(ts AS DATE) AS day,
+  (epoch_us(ingest_ts) - epoch_us(ts)) // 3600000000 AS delay_hours,
+  count(*) AS rows, count(*) FILTER (WHERE action = 'hb') AS plays
+FROM (SELECT DISTINCT event_id, action, ts, ingest_ts FROM user_actions)
+WHERE action IN ('hb', 'up', 'do') AND ingest_ts > CAST(CAST(ts AS DATE) + 2 AS TIMESTAMPTZ)
+GROUP BY 1, 2
+"""
+
 # The catalogue plus every new game, typed by its first arriving row with a type.
 STREAMING_CATALOGUE_UPSERT_SQL = """WITH n AS (
   SELECT gid, arg_min(gt, {'i': ingest_ts, 'e': event_id}) FILTER (WHERE gt IS NOT NULL) AS gt

@@ -77,6 +77,15 @@ def tag_ranking(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, par
                          params.tag_rank_min)
 
 
+def tag_ranking_distinct_users(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
+                               params: Params = DEFAULT) -> DataFrame:
+    """The tag ranking by distinct users: a user counts once per tag and game, however
+    many languages the ratings come in."""
+    minis = mini_games(read_table(spark, folder, "game_catalogue"))
+    users = game_play_tags(spark, folder, run_date, params).select("tag", "gid", "uid").distinct()
+    return T.tag_ranking(users, minis, params.tag_rank_share, params.tag_rank_min).withColumnRenamed("plays", "users")
+
+
 def tag_similarities(scores: DataFrame) -> DataFrame:
     """Upper-triangle Pearson similarity of tags over users' tag scores."""
     return sim.similarity(sim.pair_stats(T.tag_prefs(scores)), "pearson")
@@ -200,6 +209,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY plays DESC, gid) AS
 SELECT tag, gid, plays, CAST(rn AS INT) AS rank FROM r WHERE rn <= greatest(ceil(n * 3 / 10.0), least(n, 35))
 """
 
+# The same ranking by distinct users.
+TAG_RANKING_DISTINCT_USERS_SQL = f"""WITH {_PLAY_TAGS},
+c AS (SELECT tag, gid, count(DISTINCT uid) AS users FROM gpt
+      WHERE gid IN (SELECT gid FROM game_catalogue WHERE gt = 'm') GROUP BY tag, gid),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY users DESC, gid) AS rn,
+             count(*) OVER (PARTITION BY tag) AS n FROM c)
+SELECT tag, gid, users, CAST(rn AS INT) AS rank FROM r WHERE rn <= greatest(ceil(n * 3 / 10.0), least(n, 35))
+"""
+
 _TAG_SIMS = f"""{_SCORES},
 p AS (SELECT uid, tag AS gid, CAST(round(score * 1000) AS BIGINT) AS x FROM sc),
 st AS (SELECT gid, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM p GROUP BY gid),

@@ -130,6 +130,23 @@ def sealed_play_counts(spark: SparkSession, sink: str, landed: DataFrame,
     return _seal(streamed, landed, lambda rows: batch_play_counts(rows, lateness_days))
 
 
+# ---------------------------------------------------------------- late rows
+
+def late_row_writer(stream: DataFrame, sink: str, lateness_days: int = LATENESS_DAYS) -> DataStreamWriter:
+    """Append the rows that the day tables reject as late to the parquet table ``sink``."""
+    late = stream.filter(F.col("action").isin(*VALID_ACTIONS) & (F.col("ingest_ts") > deadline(utc_day("ts"), lateness_days)))
+    return (late.select("event_id", "action", "ts", "ingest_ts").writeStream.outputMode("append")
+            .format("parquet").option("path", sink))
+
+
+def late_row_report(late: DataFrame) -> DataFrame:
+    """Rejected rows per day and whole hours of delay, repeated deliveries counted once."""
+    hours = F.floor((F.unix_micros("ingest_ts") - F.unix_micros("ts")) / F.lit(3_600_000_000)).cast("bigint")
+    once = late.dropDuplicates(["event_id"]).select(utc_day("ts").alias("day"), hours.alias("delay_hours"), "action")
+    return once.groupBy("day", "delay_hours").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("action") == HEARTBEAT, True)).alias("plays"))
+
+
 # ---------------------------------------------------------------- catalogue
 
 class CatalogueMerge:

@@ -23,7 +23,8 @@ def tables(request):
     return folder, duck(folder)
 
 
-@pytest.mark.parametrize("name", ["streaming_daily_ratings", "streaming_play_counts", "streaming_catalogue_upsert"])
+@pytest.mark.parametrize("name", ["streaming_daily_ratings", "streaming_play_counts", "streaming_late_rows_report",
+                                  "streaming_catalogue_upsert"])
 def test_same_as_sql(spark, tables, name):
     folder, con = tables
     assert_same(getattr(S, name)(spark, folder), con, getattr(S, f"{name.upper()}_SQL"))
