@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playwise.llm import exact_dedup, language_id, mixing, near_dedup, packing
-from playwise.llm.common import documents, saved, text_key, tokenizer_file, whole
+from playwise.llm.common import documents, saved, tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
