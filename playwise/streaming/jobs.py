@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..config import DEFAULT, HEARTBEAT, VALID_ACTIONS, Params
-from ..functions.columns import MICROS_PER_DAY, action_lang, col, day_start_micros, game_type, utc_day
+from ..functions.columns import MICROS_PER_DAY, col, day_start_micros, game_type, utc_day
 from ..operators.ratings import rate_actions
 
 LATENESS_DAYS = 1
