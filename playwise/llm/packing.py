@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import documents, saved, tokenizer_file, whole
-from .tokenize import TextEncoder
+from .tokenize import text_encoder
 
 CAPACITY = 2048
 END = 0
@@ -171,7 +171,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, capacity: int
     most ``capacity``: row (unique), doc_id, piece, start, length, ids (little-endian
     unsigned 32-bit integers). A null text is empty and still has its end id."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = TextEncoder(tokenizer), TaskContext.get().partitionId() << 40
+        encoder, row = text_encoder(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 out = []

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ..session import scratch_path
 from .common import documents, saved, tokenizer_file, whole
 from .simple8b import decode, encode
-from .tokenize import TextEncoder
+from .tokenize import text_encoder
 
 MAGIC = b"IDS8B\x00\x01\x00"
 BLOCK = 1 << 18
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> DataFrame:
     spark = docs.sparkSession
 
     def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, part = TextEncoder(tokenizer), None, TaskContext.get().partitionId()
+        encoder, writer, part = text_encoder(tokenizer), None, TaskContext.get().partitionId()
         for batch in batches:
             if writer is None and batch.num_rows:
                 file = f"{path}/ids-{part:06d}-{uuid.uuid4().hex[:8]}.s8b"

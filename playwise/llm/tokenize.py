@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
+import json
 import os
+from functools import lru_cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Most distinct words whose ids a task keeps at hand.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 # Stands between the words that are encoded together.
 MARK = "\x01"
 TOGETHER = 1000
 
 
+def stays_letters(word: str) -> bool:
+    """Whether a word of letters has only letters after normalising and lower-casing."""
+    return is_normalized("NFC", word) and word.lower().isalpha()
+
+
 class TextEncoder:
     """Token ids of texts with a vocabulary that drops white space, such as a BPE
     with word ends.
 
     Such a tokenizer treats every white-space separated word by itself, so ids are
-    looked up per word and only new words are encoded, many in one call with a mark
-    between them. The ids equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.
+    looked up per word and only new words are encoded, many in one call. Where it also
+    treats letters and the punctuation after them apart, the two are looked up apart.
+    The ids equal ``Tokenizer.encode(text, add_special_tokens=False).ids``.
     """
 
     def __init__(self, path: str):
@@ -30,6 +40,14 @@ class TextEncoder:
         self.mark = self._encode(MARK)
         self.known: dict[str, bytes] = {"": b""}
         self.folds = np.array_equal(self._encode("Ab CD"), self._encode("ab cd"))
+        # Whether an id ends a run of letters, if the vocabulary marks word ends.
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        apart = np.concatenate([self._encode("ab"), self._encode("?!")])
+        self.splits = bool(suffix) and np.array_equal(self._encode("ab?!"), apart)
 
     def _plain(self, text: str) -> str:
         """``text`` with spaces between its words, in lower case where that changes no
@@ -42,14 +60,46 @@ class TextEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
+        """Encode words, with a mark between them."""
         for at in range(0, len(words), TOGETHER):
             part = words[at:at + TOGETHER]
             ids = self._encode(f" {MARK} ".join(part))
-            data, start = ids.tobytes(), 0
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
-            for word, end in zip(part, ends.tolist()):
-                self.known[word] = data[start:end]
-                start = end + 4
+            self._keep(part, ids, np.append(np.flatnonzero(ids == self.mark[0]), len(ids)), 1)
+
+    def _learn_letters(self, words: list[str]) -> None:
+        """Encode words of letters only: each is one run, whose last id says so."""
+        for at in range(0, len(words), TOGETHER):
+            part = words[at:at + TOGETHER]
+            ids = self._encode(" ".join(part))
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(part):
+                self._keep(part, ids, ends, 0)
+            else:
+                # Normalising gave some word a character that is no letter.
+                self._learn(part)
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (ends * 4).tolist()):
+            self.known[word] = data[start:end]
+            start = end + 4 * gap
+
+    def _learn_apart(self, new: set[str]) -> set[str]:
+        """Learn the words that are letters with or without punctuation after them, and
+        return the others."""
+        joined, other = [], set()
+        for word in new:
+            letters = word.rstrip(punctuation)
+            if letters.isalpha() and (letters.isascii() or stays_letters(letters)):
+                joined.append((word, letters, word[len(letters):]))
+            else:
+                other.add(word)
+        self._learn_letters(list({letters for _, letters, _ in joined}.difference(self.known)))
+        self._learn(list({tail for _, _, tail in joined}.difference(self.known)))
+        for word, letters, tail in joined:
+            if tail:
+                self.known[word] = self.known[letters] + self.known[tail]
+        return other
 
     def ids(self, texts: list[str], end: int) -> list[bytes]:
         """For each text its ids and then ``end``, as little-endian unsigned 32-bit integers."""
@@ -57,9 +107,18 @@ class TextEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known = {"": b""}
         new = set().union(*words).difference(self.known)
+        if self.splits and len(self.mark) == 1:
+            new = self._learn_apart(new)
         alone = [word for word in new if MARK in word] if len(self.mark) == 1 else new
         for word in alone:
             self.known[word] = self._encode(word).tobytes()
         self._learn(list(new.difference(alone)))
         last = end.to_bytes(4, "little")
         return [b"".join(map(self.known.__getitem__, some)) + last for some in words]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a vocabulary file, kept with its known words for the next tasks of
+    the same Python process."""
+    return TextEncoder(path)
