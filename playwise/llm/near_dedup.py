@@ -9,8 +9,11 @@ bucket and are compared exactly. Linked texts form classes.
 * Exact copies are one text throughout; they never meet as pairs.
 * A text is compared with the leaders of its buckets, so n texts give at most BANDS * n
   pairs in a round, however large a bucket is. In the first round a text meets only one
-  leader, which brings large families together. Texts that are not in their leaders'
-  classes by then meet other leaders in every round, until LAST_ROUNDS rounds find no link.
+  leader, which brings large families together.
+* A passage that many texts share fills buckets with texts that are otherwise unlike.
+  Later rounds therefore split every bucket by the value of a second band, another one
+  in each round: what meets there agrees in two bands and is mostly alike. The search ends
+  after LAST_ROUNDS such rounds without a link.
 * Document frequencies are counted over the whole corpus in BUCKETS hashed counters,
   a table that stays small however large the corpus is.
 """
@@ -205,7 +208,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", whole().alias("text")).withColumn("key", text_key(F.col("text")))
     weights = Weights(document_frequencies(texts), docs.count())
     bands = banded(texts, weights).groupBy("key").agg(F.first("bands").alias("bands"))
-    places = saved(bands, "near-bands").select("key", F.posexplode("bands").alias("band", "value"))
+    bands = saved(bands, "near-bands")
+    places = bands.select("key", F.posexplode("bands").alias("band", "value"))
     shared = places.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band", "value")
     places = saved(places.join(shared, ["band", "value"]), "near-places")
     wanted = places.select("key").distinct()
@@ -215,13 +219,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     idle = turn = 0
     while idle < LAST_ROUNDS:
         here = places.join(labels, "key")
-        order = F.struct(F.xxhash64(F.lit(turn), "key").alias("order"), "key", "label")
-        leaders = here.groupBy("band", "value").agg(
-            F.min(order).alias("leader"), F.min("label").alias("least"), F.max("label").alias("most"))
         # A bucket whose texts are all in one class has nothing left to find.
-        unsettled = saved(here.join(leaders.filter("least <> most").drop("least", "most"), ["band", "value"]), "near-places")
-        places = unsettled.select("key", "band", "value")
-        led_by = unsettled.filter("label <> leader.label").groupBy(F.col("key").alias("a"))
+        open_buckets = here.groupBy("band", "value").agg(
+            F.min("label").alias("least"), F.max("label").alias("most")).filter("least <> most").select("band", "value")
+        places = saved(here.join(open_buckets, ["band", "value"]).select("key", "band", "value"), "near-places")
+        # In the first round the second band is the first one, which splits nothing.
+        second = F.get("bands", (F.col("band") + turn) % BANDS)
+        split = places.join(labels, "key").join(bands, "key").select("key", "label", "band", "value", second.alias("second"))
+        order = F.struct(F.xxhash64(F.lit(turn), "key").alias("order"), "key", "label")
+        leaders = split.groupBy("band", "value", "second").agg(F.min(order).alias("leader"))
+        led_by = split.join(leaders, ["band", "value", "second"]).filter("label <> leader.label").groupBy(F.col("key").alias("a"))
         # A text has at most BANDS leaders.
         met = F.collect_set("leader.key") if turn else F.array(F.min("leader").getField("key"))
         pairs = led_by.agg(met.alias("b")).select("a", F.explode("b").alias("b"))
@@ -230,7 +237,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         links = saved(similar(saved(pairs, "near-pairs").join(leading, "b").join(led, "a"), weights), "near-links")
         turn += 1
         if links.isEmpty():
-            idle += 1
+            idle += turn > 1
             continue
         idle = 0
         classes = (links.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a")
