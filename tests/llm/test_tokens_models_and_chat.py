@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import collections
+import random
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from conftest import sf_dir
-from playwise.llm import chat, language_id, language_model, packing, quality_classifier, simple8b, token_files
+from playwise.llm import chat, language_id, language_model, packing, quality_classifier, simple8b, token_files, tokenize
 from playwise.llm.common import documents, tokenizer_file
 
 # Made-up texts: control characters, special tokens as text, other scripts, nulls.
@@ -30,6 +31,14 @@ def ids_of(path, text, end):
     return np.array(Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids + [end], "<u4").tobytes()
 
 
+def test_ids_of_random_texts_equal_the_tokenizer(vocabulary):
+    # Made-up texts: letters that normalising takes apart, marks, digits, contractions, punctuation.
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("ab Zé'sİßक़\u0301\x01<|>?!,.1²  \t\n\rǅʰ", k=draw.randrange(30))) for _ in range(5000)]
+    whole = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert tokenize.TextEncoder(vocabulary).ids(texts, 7) == [np.array(e.ids + [7], "<u4").tobytes() for e in whole]
+
+
 def test_simple8b_round_trip():
     draw = np.random.default_rng(0)
     for n in (0, 1, 59, 61, 5000):
