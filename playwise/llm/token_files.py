@@ -162,7 +162,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                                           ["doc_id", "start", "n_tokens", "ids"])
 
     files = manifest.select("file", "start")
-    return files.repartition("file").mapInArrow(rows, "doc_id long, start long, n_tokens long, ids binary")
+    # A stated number: Spark would put the few rows of the manifest into one task.
+    return files.repartition(max(files.count(), 1), "file").mapInArrow(rows, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_id_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
