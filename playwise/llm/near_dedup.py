@@ -7,13 +7,14 @@ similarity says. The samples are cut into bands; texts that agree in a band meet
 bucket and are compared exactly. Linked texts form classes.
 
 * Exact copies are one text throughout; they never meet as pairs.
-* A text is compared with the leaders of its buckets, so n texts give at most BANDS * n
-  pairs in a round, however large a bucket is. In the first round a text meets only one
-  leader, which brings large families together.
-* A passage that many texts share fills buckets with texts that are otherwise unlike.
-  Later rounds therefore split every bucket by the value of a second band, another one
-  in each round: what meets there agrees in two bands and is mostly alike. The search ends
-  after LAST_ROUNDS such rounds without a link.
+* LEADER_ROUNDS rounds bring large families together. In them a text is compared with the
+  leaders of its buckets only, so n texts give at most BANDS * n pairs, however large a
+  bucket is: with one leader in the first round, later with those of its buckets split by
+  the value of a second band.
+* Texts whose buckets still hold several classes are then settled exactly. Two similar
+  texts share one of their rarest shingles, so every two texts of different classes that
+  do are compared, unless their sizes rule it out. A passage that many texts share is not
+  among the rarest shingles and brings no pairs.
 * Document frequencies are counted over the whole corpus in BUCKETS hashed counters,
   a table that stays small however large the corpus is.
 """
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.expand import fan_out_join
 from .common import documents, saved, slices, text_key, whole
 
 SHINGLE = 5
@@ -38,7 +40,9 @@ BUCKETS = 1 << 16
 # The weight of the most frequent shingle relative to a unique one. A large family of
 # near-copies makes its own shingles frequent and must still reach the threshold.
 LEAST_WEIGHT = 0.75
-LAST_ROUNDS = 2
+LEADER_ROUNDS = 3
+# Bounds on similarities are this much looser, for rounding.
+SLACK = 1 - 1e-6
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -179,6 +183,62 @@ def similar(pairs: DataFrame, weights: Weights) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary")
 
 
+def rare_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
+    """The rarest shingles of the ``texts`` (key, text, label): shingle, key, label, the
+    number and weight of all shingles of the text (n, weight), and of those that are no
+    rarer than this one (n_left, weight_left).
+
+    All texts rank shingles alike, by how many of ``texts`` have them. What two texts have
+    in common is no rarer than their first common shingle, so that one has at least
+    SIMILARITY of either text left, in number or in weight; only such shingles are given.
+    """
+    frequencies = document_frequencies(texts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in slices(batches):
+            rows, sizes = [], []
+            for text in batch.column("text").to_pylist():
+                shingles, counts = shingler.shingles(text)
+                order = np.lexsort((shingles, frequencies[(shingles % np.uint64(BUCKETS)).astype(np.int64)]))
+                weight = weights.of(shingles, counts)[order]
+                n_left, weight_left = np.arange(len(order), 0, -1), np.cumsum(weight[::-1])[::-1]
+                first = (n_left >= SLACK * SIMILARITY * len(order)) | (weight_left >= SLACK * SIMILARITY * weight_left[0])
+                sizes.append(int(first.sum()))
+                rows.append((shingles[order][first].view(np.int64), np.full(sizes[-1], len(order)), n_left[first],
+                             np.full(sizes[-1], weight_left[0]), weight_left[first]))
+            owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            shingle, *numbers = (np.concatenate(column) for column in zip(*rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle), batch.column("key").take(owner), batch.column("label").take(owner), *map(pa.array, numbers)],
+                ["shingle", "key", "label", "n", "n_left", "weight", "weight_left"])
+    return texts.select("key", "text", "label").mapInArrow(
+        rarest, "shingle long, key binary, label binary, n long, n_left long, weight double, weight_left double")
+
+
+def unsettled_pairs(texts: DataFrame, weights: Weights) -> DataFrame:
+    """(a, b) for every two ``texts`` (key, text, label) of different labels that can be
+    similar. Texts of the most frequent label of a shingle are not paired among each other,
+    so a large class costs only as much as there are texts beside it."""
+    rare = saved(rare_shingles(texts, weights), "near-rare")
+    labels = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"))
+    most = labels.groupBy("shingle").agg(F.max(F.struct("texts", "label")).getField("label").alias("most"), F.count(F.lit(1)).alias("labels"))
+    # A shingle whose texts are all in one class has nothing left to find.
+    open_shingles = most.filter("labels > 1").drop("labels")
+    # The smaller of two similar texts has at least this share left: early in one text, a
+    # shingle meets all others, late in it only those that have it early.
+    share = SLACK * SIMILARITY / (1 + SIMILARITY)
+    early = F.expr(f"n_left >= {2 * share} * n or weight_left >= {2 * share} * weight")
+    held = saved(rare.join(open_shingles, "shingle").withColumn("early", early), "near-rare")
+    one = held.filter("label <> most").select(
+        F.struct("shingle", "early").alias("meeting"), *[F.col(c).alias(f"{c}_one") for c in ("key", "label", "n", "n_left", "weight", "weight_left")])
+    two = held.withColumn("meets", F.explode(F.expr("if(early, array(true, false), array(true))"))).select(
+        F.struct("shingle", F.col("meets").alias("early")).alias("meeting"), "key", "label", "most", "n", "n_left", "weight", "weight_left")
+    alike = " or ".join(f"least({x}_left_one, {x}_left) >= {share} * ({x}_one + {x})" for x in ("n", "weight"))
+    met = fan_out_join(one, two, "meeting", "key_one").filter(f"label_one <> label and ({alike})")
+    return met.select(F.least("key_one", "key").alias("a"), F.greatest("key_one", "key").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, label) for the nodes of the undirected links (a, b): the smallest node that
     is reachable. Labels spread to neighbours and then follow their own labels, so long
@@ -215,14 +275,27 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = places.select("key").distinct()
     read = saved(texts.select("key", "text").join(wanted, "key").groupBy("key").agg(F.first("text").alias("text")), "near-texts")
 
-    labels = saved(wanted.select("key", F.col("key").alias("label")), "near-classes")
-    idle = turn = 0
-    while idle < LAST_ROUNDS:
+    def compared(pairs: DataFrame) -> DataFrame:
+        one = read.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
+        two = read.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
+        return saved(similar(saved(pairs, "near-pairs").join(two, "b").join(one, "a"), weights), "near-links")
+
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        classes = (links.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a")
+                   .join(labels.select(F.col("key").alias("b"), F.col("label").alias("lb")), "b")
+                   .select(F.col("la").alias("a"), F.col("lb").alias("b")))
+        new = components(classes).select(F.col("node").alias("label"), F.col("label").alias("new"))
+        return saved(labels.join(new, "label", "left").select("key", F.coalesce("new", "label").alias("label")), "near-classes")
+
+    def still_open(places: DataFrame, labels: DataFrame) -> DataFrame:
+        """The places in buckets that hold several classes; the others have nothing left to find."""
         here = places.join(labels, "key")
-        # A bucket whose texts are all in one class has nothing left to find.
-        open_buckets = here.groupBy("band", "value").agg(
+        buckets = here.groupBy("band", "value").agg(
             F.min("label").alias("least"), F.max("label").alias("most")).filter("least <> most").select("band", "value")
-        places = saved(here.join(open_buckets, ["band", "value"]).select("key", "band", "value"), "near-places")
+        return saved(here.join(buckets, ["band", "value"]).select("key", "band", "value"), "near-places")
+
+    labels = saved(wanted.select("key", F.col("key").alias("label")), "near-classes")
+    for turn in range(LEADER_ROUNDS):
         # In the first round the second band is the first one, which splits nothing.
         second = F.get("bands", (F.col("band") + turn) % BANDS)
         split = places.join(labels, "key").join(bands, "key").select("key", "label", "band", "value", second.alias("second"))
@@ -231,20 +304,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         led_by = split.join(leaders, ["band", "value", "second"]).filter("label <> leader.label").groupBy(F.col("key").alias("a"))
         # A text has at most BANDS leaders.
         met = F.collect_set("leader.key") if turn else F.array(F.min("leader").getField("key"))
-        pairs = led_by.agg(met.alias("b")).select("a", F.explode("b").alias("b"))
-        leading = read.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-        led = read.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-        links = saved(similar(saved(pairs, "near-pairs").join(leading, "b").join(led, "a"), weights), "near-links")
-        turn += 1
-        if links.isEmpty():
-            idle += turn > 1
-            continue
-        idle = 0
-        classes = (links.join(labels.select(F.col("key").alias("a"), F.col("label").alias("la")), "a")
-                   .join(labels.select(F.col("key").alias("b"), F.col("label").alias("lb")), "b")
-                   .select(F.col("la").alias("a"), F.col("lb").alias("b")))
-        joined = components(classes).select(F.col("node").alias("label"), F.col("label").alias("new"))
-        labels = saved(labels.join(joined, "label", "left").select("key", F.coalesce("new", "label").alias("label")), "near-classes")
+        labels = joined(labels, compared(led_by.agg(met.alias("b")).select("a", F.explode("b").alias("b"))))
+        places = still_open(places, labels)
+    unsettled = saved(read.join(places.select("key").distinct(), "key").join(labels, "key"), "near-unsettled")
+    labels = joined(labels, compared(unsettled_pairs(unsettled, weights)))
 
     members = texts.select("doc_id", "key")
     each = saved(members.groupBy("key").agg(F.min("doc_id").alias("first_id")), "near-keys").join(labels, "key", "left").select(

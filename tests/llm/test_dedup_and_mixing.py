@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import itertools
+import random
 import re
 
 import pytest
@@ -77,6 +78,18 @@ def test_near_duplicates_find_every_link(spark):
     assert all(sizes[classes[doc]] == 1 for doc in texts if most[doc] < 0.6)
 
 
+def test_a_shared_passage_hides_no_near_duplicate(spark):
+    # Made-up texts: 2,000 share most of their words but are not similar enough; 100 have a near-copy.
+    draw = random.Random(5)
+    words = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+    passage = words(170)
+    texts = [passage + words(30) for _ in range(2000)]
+    texts += [text[:-20] + words(20) for text in texts[:100]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert found == {i: i % 2000 for i in range(2100)}
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = {(r.doc_id, r.class_id) for r in near_dedup.near_duplicate_classes(odd).collect()}
     # "A b" and "a b" have the same words; null and empty texts are copies.
