@@ -15,7 +15,7 @@ solution so far are cut. A best-fit solution is the first incumbent.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -64,10 +64,9 @@ class LengthStock:
                 return self.best_fit(room - sum(x * n for x, n in pair.items()), used + pair)
         return Counter(used)
 
-    def completions(self, capacity: int) -> list[Counter]:
-        """Fillings around the largest piece left, the least waste first. Among equal
-        waste the one with fewer, larger pieces comes first: it dominates the others,
-        since small pieces can replace large ones later but not the reverse."""
+    def guesses(self, capacity: int) -> Iterator[tuple[Counter, int]]:
+        """A few good fillings around the largest piece left and how often each can be
+        used, the least waste first, among equal waste the one with fewer pieces."""
         largest = Counter([int(self.nearest[-1])])
         room = capacity - int(self.nearest[-1])
         greedy = self.best_fit(room, largest)
@@ -78,7 +77,61 @@ class LengthStock:
             kept = greedy - Counter([last])
             found.append(self.best_pair(capacity - size(kept), kept))
         unlike = {tuple(sorted(f.items())): f for f in found}
-        return sorted(unlike.values(), key=lambda f: (capacity - size(f), f.total()))
+        for filling in sorted(unlike.values(), key=lambda f: (capacity - size(f), f.total())):
+            yield filling, times(self.counts, filling)
+
+    def completions(self, capacity: int) -> Iterator[tuple[Counter, int]]:
+        """All undominated fillings around the largest piece left, one after another, and
+        how often to use each: as often as it can be, then half as often, down to once.
+
+        The least waste comes first. Among equal waste, larger pieces come first, since
+        small pieces can replace large ones later but not the reverse. A filling that
+        leaves room for another piece is dominated, so all pieces that fit into the waste
+        are in the filling."""
+        largest = int(self.nearest[-1])
+        room = capacity - largest
+        counts = self.counts[:max(room, largest) + 1].copy()
+        counts[largest] -= 1
+        lengths = np.flatnonzero(counts[:room + 1] > 0)[::-1].tolist()
+        within, reach = Counter([largest]), None
+        for waste in range(room + 1):
+            if lengths and lengths[-1] == waste:
+                within[waste] += int(counts[lengths.pop()])
+                reach = None
+            rest = capacity - waste - size(within)
+            if rest < 0:
+                return
+            reach = reach or reachable(lengths, counts, room)
+            # (place in lengths, room still to fill, pieces chosen so far as a linked list)
+            branches = [(0, rest, None)] if reach[0] >> rest & 1 else []
+            while branches:
+                i, rest, chosen = branches.pop()
+                if rest:
+                    for n in range(min(int(counts[lengths[i]]), rest // lengths[i]) + 1):
+                        if reach[i + 1] >> rest - n * lengths[i] & 1:
+                            branches.append((i + 1, rest - n * lengths[i], (lengths[i], n, chosen) if n else chosen))
+                    continue
+                filling = Counter(within)
+                while chosen:
+                    length, n, chosen = chosen
+                    filling[length] += n
+                k = times(self.counts, filling)
+                while k:
+                    yield filling, k
+                    k //= 2
+
+
+def reachable(lengths: list[int], counts: np.ndarray, room: int) -> list[int]:
+    """Bit r of the i-th number says whether pieces of ``lengths[i:]`` can fill exactly r."""
+    reach = [1]
+    for length in reversed(lengths):
+        sums, left, step = reach[-1], min(int(counts[length]), room // length), 1
+        while left:
+            k = min(step, left)
+            sums |= sums << k * length
+            left, step = left - k, 2 * step
+        reach.append(sums & (1 << room + 1) - 1)
+    return reach[::-1]
 
 
 def size(filling: Counter) -> int:
@@ -110,38 +163,48 @@ def best_fit_solution(counts: np.ndarray, capacity: int) -> list[tuple[Counter,
 
 def complete_bins(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[Counter, int]]:
     """Fillings and how often to use each, covering ``counts`` (pieces per length) with
-    as few sequences as the search finds. It stops when it meets the lower bound
+    as few sequences as the search finds. A quick search over a few fillings for each piece
+    comes first, then one over all of them. Each stops when it meets the lower bound
     ceil(total / capacity) or has tried MAX_FILLINGS fillings."""
     stock = np.zeros(capacity + 1, np.int64)
     for length, n in counts.items():
         stock[length] = n
-    total = int((stock * np.arange(capacity + 1)).sum())
     best = best_fit_solution(stock, capacity)
+    for fillings in (LengthStock.guesses, LengthStock.completions):
+        best = improved(best, stock, capacity, fillings)
+    return best
+
+
+def improved(best: list[tuple[Counter, int]], stock: np.ndarray, capacity: int,
+             completions: Callable[[LengthStock, int], Iterator[tuple[Counter, int]]]) -> list[tuple[Counter, int]]:
+    """The best solution for ``stock`` among ``best`` and those found depth first."""
+    total = int((stock * np.arange(capacity + 1)).sum())
     bins = sum(k for _, k in best)
     lower = -(-total // capacity)
-    # A node: pieces left, waste so far, fillings chosen so far (a linked list).
-    open_nodes = [(stock, 0, None)]
+    # A node: pieces left, waste so far, fillings chosen so far (a linked list), fillings to try.
+    open_nodes = [(stock, 0, None, completions(LengthStock(stock), capacity))]
     tried = 0
     while open_nodes and bins > lower and tried < MAX_FILLINGS:
-        left, waste, chosen = open_nodes.pop()
-        if not left.any():
-            solution = []
-            while chosen:
-                solution.append(chosen[:2])
-                chosen = chosen[2]
-            used = sum(k for _, k in solution)
-            if used < bins:
-                best, bins = solution, used
+        left, waste, chosen, fillings = open_nodes[-1]
+        filling, k = next(fillings, (None, 0))
+        # One sequence fewer than the incumbent leaves only this much waste in all.
+        most = (bins - 1) * capacity - total
+        if not k or waste + capacity - size(filling) > most:
+            open_nodes.pop()
+            continue
+        tried += 1
+        wasted = waste + k * (capacity - size(filling))
+        if wasted > most:
+            continue
+        left, chosen = without(left, filling, k), (filling, k, chosen)
+        if left.any():
+            open_nodes.append((left, wasted, chosen, completions(LengthStock(left), capacity)))
             continue
-        branches = []
-        for filling in LengthStock(left).completions(capacity):
-            tried += 1
-            k = times(left, filling)
-            wasted = waste + k * (capacity - size(filling))
-            # One sequence fewer than the incumbent leaves only this much waste in all.
-            if wasted <= (bins - 1) * capacity - total:
-                branches.append((without(left, filling, k), wasted, (filling, k, chosen)))
-        open_nodes.extend(reversed(branches))
+        best = []
+        while chosen:
+            best.append(chosen[:2])
+            chosen = chosen[2]
+        bins = sum(k for _, k in best)
     return best
 
 

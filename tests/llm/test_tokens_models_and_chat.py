@@ -82,6 +82,12 @@ def test_bin_completion_is_optimal_on_small_cases(counts, bins):
     assert used == collections.Counter(counts)
 
 
+@pytest.mark.parametrize("times", [1, 7, 10_000])
+def test_few_lengths_are_packed_without_waste(times):
+    counts = {1000: times, 900: times, 648: times, 500: times, 350: times, 349: 2 * times}
+    assert sum(k for _, k in packing.complete_bins(counts)) == 2 * times
+
+
 def test_language_of_held_out_documents(spark):
     folder = sf_dir("sf0.01")
     truth = {r.doc_id: r.lang for r in documents(spark, folder).collect()}
