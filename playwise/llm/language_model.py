@@ -2,8 +2,11 @@
 
 The network sees the two words on either side of a position and predicts the word in
 between; the logarithms of these probabilities, summed over a text, score how much it
-reads like the corpus. Words are tokens: the FREQUENT most frequent words of the whole
-corpus each have one, any other word has one of ENDINGS tokens by its ending.
+reads like the corpus. The network predicts tokens, which are classes of words: the
+FREQUENT most frequent words of the whole corpus each have one, any other word has one of
+ENDINGS tokens by its ending. The probability of a word is that of its token times the
+word's share of the token in the corpus. Every word that occurs LEAST_COUNT times has a
+share of its own, so the vocabulary grows with the corpus.
 
 Training starts on a small sample in one task, then every partition trains a copy on
 all its documents, and the copies are averaged by the words they have seen.
@@ -24,6 +27,7 @@ from .common import WORD, documents, saved, whole
 
 FREQUENT, ENDINGS = 192, 64
 TOKENS = FREQUENT + ENDINGS
+LEAST_COUNT = 5
 # The token beyond both ends of a text.
 EDGE = TOKENS
 AROUND = (-2, -1, 1, 2)
@@ -35,24 +39,33 @@ WARM_UP_DOCUMENTS, WARM_UP_PASSES = 400, 3
 SHAPES = ((len(AROUND), TOKENS + 1, HIDDEN), (HIDDEN,), (HIDDEN, TOKENS), (TOKENS,))
 
 
+def ending(word: str) -> int:
+    return zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+
+
 class Vocabulary(dict):
-    """Word -> token. Rare words are added as they are met, up to a limit."""
+    """Word -> place in ``token`` and ``log_share`` (the logarithm of the word's share of its
+    token). Their last ENDINGS places are for words not in ``words``, by ending; such words
+    are added as they are met, up to a limit."""
 
-    def __init__(self, frequent: list[str]):
-        super().__init__((word, k) for k, word in enumerate(frequent))
-        self.frequent = frequent
+    def __init__(self, words: list[str], token: np.ndarray, log_share: np.ndarray):
+        super().__init__((word, k) for k, word in enumerate(words))
+        self.words, self.token, self.log_share = words, token, log_share
 
     def __reduce__(self):
-        return type(self), (self.frequent,)
+        return type(self), (self.words, self.token, self.log_share)
 
     def __missing__(self, word: str) -> int:
-        token = FREQUENT + zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
-        if len(self) < 500_000:
-            self[word] = token
-        return token
+        place = len(self.words) + ending(word)
+        if len(self) < len(self.words) + 500_000:
+            self[word] = place
+        return place
+
+    def places(self, text: str | None) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int32)
 
     def tokens(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int16)
+        return self.token[self.places(text)]
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,12 +134,28 @@ def summed_by(tokens: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def frequent_words(docs: DataFrame) -> list[str]:
-    """The most frequent words, counted over every text; ties by the word."""
+def learned_vocabulary(docs: DataFrame) -> Vocabulary:
+    """The vocabulary of ``docs``, counted over every text. The most frequent words have
+    tokens of their own, ties by the word. Rare words share what they have of a token
+    equally, with one more for words that are not in ``docs``."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(whole()), F.lit(WORD), 0)).alias("word"))
-    counted = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counted = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "model-words")
     # FREQUENT rows.
-    return [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    frequent = [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    others = counted.filter(~F.col("word").isin(frequent))
+    known = others.filter(F.col("n") >= LEAST_COUNT).toArrow()
+    names, n = known["word"].to_pylist(), known["n"].to_numpy()
+    token = np.fromiter(map(ending, names), np.int64, len(names))
+    rare_words, rare_n = np.ones(ENDINGS), np.ones(ENDINGS)
+    by_ending = others.filter(F.col("n") < LEAST_COUNT).groupBy((F.crc32(F.right("word", F.lit(2))) % ENDINGS).alias("ending"))
+    # ENDINGS rows.
+    for row in by_ending.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect():
+        rare_words[row["ending"]] += row["words"]
+        rare_n[row["ending"]] += row["n"]
+    total = rare_n + np.bincount(token, n, ENDINGS)
+    share = np.concatenate([np.ones(len(frequent)), n / total[token], rare_n / rare_words / total])
+    tokens = np.concatenate([np.arange(len(frequent)), FREQUENT + token, FREQUENT + np.arange(ENDINGS)])
+    return Vocabulary(frequent + names, tokens.astype(np.int16), np.log(share).astype(np.float32))
 
 
 def trained(docs: DataFrame, vocabulary: Vocabulary, start: np.ndarray | None, passes: int = 1) -> DataFrame:
@@ -152,7 +181,7 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, start: np.ndarray | None, p
 def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     """The vocabulary and the network for ``docs`` (doc_id, text). A corpus without a word
     gives the untrained network."""
-    vocabulary = Vocabulary(frequent_words(docs))
+    vocabulary = learned_vocabulary(docs)
     chosen = docs.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(WARM_UP_DOCUMENTS)
     # ``chosen`` has at most WARM_UP_DOCUMENTS rows.
     sample = docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "model-sample").distinct()), "doc_id")
@@ -176,9 +205,10 @@ def scored(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> D
         for batch in batches:
             for at in range(0, len(batch), 200):
                 some = batch.iloc[at:at + 200]
-                texts = [vocabulary.tokens(text) for text in some["text"]]
-                sizes = np.array([len(t) for t in texts])
-                sums = np.bincount(np.repeat(np.arange(len(texts)), sizes), model.log_probability(*windows(texts)), len(texts))
+                places = [vocabulary.places(text) for text in some["text"]]
+                sizes = np.array([len(p) for p in places])
+                words = model.log_probability(*windows([vocabulary.token[p] for p in places])) + vocabulary.log_share[np.concatenate(places)]
+                sums = np.bincount(np.repeat(np.arange(len(places)), sizes), words, len(places))
                 yield pd.DataFrame({"doc_id": some["doc_id"], "n_tokens": sizes, "log_likelihood": sums})
     found = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, n_tokens long, log_likelihood double")
     return found.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.when(F.col("n_tokens") > 0, F.col("n_tokens")))

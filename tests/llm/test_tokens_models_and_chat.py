@@ -115,6 +115,18 @@ def test_models_without_training_data(spark):
     assert {r.doc_id: r.n_tokens for r in language_model.scored(one, vocabulary, network).collect()} == {1: 0, 2: 1}
 
 
+def test_words_with_the_same_ending_score_apart(spark):
+    # Made-up corpus: 300 frequent words, then "rating" ten times as often as "dating".
+    texts = [" ".join(f"w{k}" for k in range(300))] * 60 + ["the rating"] * 50 + ["the dating"] * 5 + ["the mating"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    vocabulary, network = language_model.fit(docs)
+    asked = spark.createDataFrame([(1, "the rating"), (2, "the dating"), (3, "the mating"), (4, "the unseenating")], "doc_id bigint, text string")
+    score = {r.doc_id: r.log_likelihood for r in language_model.scored(asked, vocabulary, network).collect()}
+    assert score[1] - score[2] == pytest.approx(np.log(10), abs=1e-3)
+    assert score[2] > score[3] == pytest.approx(score[4])
+    assert {"rating", "dating"} < set(vocabulary.words) and len(vocabulary.words) == 303
+
+
 def test_network_learns_from_both_sides():
     """In made-up texts the middle word is fixed by the words around it."""
     draw = np.random.default_rng(1)
