@@ -7,18 +7,19 @@ suffix for every byte of the corpus is out of reach, so the suffix arrays here a
   short grams in them, their *head*. Equal strings have equal heads wherever they stand, so
   only suffixes that begin with segments of one head can share a long match. There is about
   one segment in 85 bytes.
-* Texts arrive in batches. The array of a new batch lists its segments by head and by a hash
-  of the text that follows (*body*). It is merge-scanned against the arrays of earlier
-  batches; heads that go on differently are noted. Then arrays of equal size are merged,
-  so that n batches leave at most log n arrays and a segment is merged log n times.
-* A body that occurs twice is repeated throughout. Noted heads are settled exactly: one text
-  of each body is read again, and its strings are counted one by one.
+* Texts arrive in batches. The array of a new batch lists its heads and what follows them, as
+  a hash (*body*). It is merge-scanned against the arrays of earlier batches for heads in
+  both. Then arrays of equal size are merged, so that n batches leave at most log n arrays
+  and a row is merged log n times.
+* A shared head that always has the same body is repeated throughout. Others are settled
+  exactly: one text of each body is read again and its strings are compared one by one.
 
 Nothing is ever paired with everything else: all steps are counts and joins by key.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ from .near_dedup import BASE, mixed
 LENGTH = 200
 GRAM = 32
 BATCHES = 4
+# Heads with more different bodies than this are settled by counting strings across tasks.
+MANY_BODIES = 2000
 # Texts are worked on in pieces of this many bytes at most, which bounds memory.
 PIECE = 1 << 20
 
@@ -117,73 +120,109 @@ def text_segments(texts: DataFrame) -> DataFrame:
 
 
 class SuffixIndex:
-    """Sparse suffix arrays of all batches added so far, in levels of doubling size."""
+    """Sparse suffix arrays of the batches added so far, in levels of doubling size. An array
+    has one row per head: how many segments begin with it, the least and greatest body after
+    it, and whether a string may occur in one segment twice."""
 
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
-        self.open_heads: DataFrame | None = None
-
-    @staticmethod
-    def _by_head(array: DataFrame) -> DataFrame:
-        return array.groupBy("head").agg(F.min("body").alias("low"), F.max("body").alias("high"), F.max("again").alias("again"))
+        self.matches: list[DataFrame] = []
 
     @staticmethod
     def _merged(rows: DataFrame) -> DataFrame:
-        return saved(rows.groupBy("head", "body").agg(F.sum("n").alias("n"), F.max("again").alias("again")), "suffix-array")
+        return rows.groupBy("head").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("again").alias("again"))
 
     def add(self, segments: DataFrame) -> None:
-        """Add a batch: note the heads after which texts go on differently, within the batch
-        or between it and an earlier level, then merge levels of equal size."""
-        new = self._merged(segments.select("head", "body", "again", F.lit(1).cast("long").alias("n")))
-        heads = self._by_head(new)
-        noted = heads.filter("low <> high or again").select("head")
-        for _, level in self.levels:
-            old = self._by_head(level).select("head", F.col("low").alias("old_low"), F.col("high").alias("old_high"))
-            noted = noted.union(heads.join(old, "head").filter("least(low, old_low) <> greatest(high, old_high)").select("head"))
-        noted = saved(noted, "suffix-heads")
-        self.open_heads = noted if self.open_heads is None else self.open_heads.union(noted)
+        """Add a batch: find the heads that it repeats itself or shares with an earlier level,
+        then merge levels of equal size. A merged level is built when it is scanned."""
+        rows = segments.select("head", F.lit(1).cast("long").alias("n"), F.col("body").alias("low"), F.col("body").alias("high"), "again")
+        new = saved(self._merged(rows), "suffix-array")
+        self.matches.append(new.filter("n > 1 or again"))
+        for at, (size, level) in enumerate(self.levels):
+            if size > 1:
+                level = saved(level, "suffix-array")
+                self.levels[at] = (size, level)
+            old = level.select("head", *[F.col(c).alias(f"old_{c}") for c in ("n", "low", "high", "again")])
+            self.matches.append(new.join(old, "head").selectExpr(
+                "head", "n + old_n as n", "least(low, old_low) as low", "greatest(high, old_high) as high", "again or old_again as again"))
         self.levels.append((1, new))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, two) = self.levels.pop(), self.levels.pop()
             self.levels.append((2 * size, self._merged(one.union(two))))
 
-    def repeated(self) -> DataFrame:
-        """(head, body) of the segments that occur more than once."""
-        rows = self.levels[0][1]
-        for _, level in self.levels[1:]:
-            rows = rows.union(level)
-        if len(self.levels) > 1:
-            rows = self._merged(rows)
-        return rows.filter("n > 1").select("head", "body")
-
-
-def repeated_strings(texts: DataFrame, segments: DataFrame, heads: DataFrame) -> DataFrame:
-    """(head, body, offsets): where in the segments of the given ``heads`` strings start that
-    occur more than once. One text of each body is read; its strings are counted by hash."""
-    place = F.min(F.struct("key", "start", "strings")).alias("place")
-    bodies = segments.join(heads.distinct(), "head").groupBy("head", "body").agg(place)
+    def shared_heads(self) -> DataFrame:
+        """(head, open): the heads of possible matches; open if the texts after them differ."""
+        found = self.matches[0]
+        for more in self.matches[1:]:
+            found = found.union(more)
+        return self._merged(found).select("head", F.expr("low <> high or again").alias("open"))
+
+
+def packed_texts(keyed: DataFrame) -> DataFrame:
+    """One row per distinct text of ``keyed`` (key, text): key, packed (compressed bytes)."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([zlib.compress(t.as_buffer(), 1) for t in batch.column(1)], pa.binary())], ["key", "packed"])
+    rows = keyed.select("key", F.col("text").cast("binary")).mapInArrow(pack, "key binary, packed binary")
+    return rows.groupBy("key").agg(F.first("packed").alias("packed"))
+
+
+def string_hashes(passage: pa.Buffer) -> np.ndarray:
+    """Hashes of all strings of LENGTH bytes in a passage."""
+    at = np.arange(passage.size - LENGTH + 1)
+    return Bytes(np.frombuffer(passage, np.uint8)).hashes(at, at + LENGTH).view(np.int64)
+
+
+def repeated_strings(texts: DataFrame, bodies: DataFrame) -> DataFrame:
+    """(head, body, offsets): where in the given ``bodies`` (head, body, place) strings start
+    that occur more than once among them. One text of each body is read. The strings of a
+    head are compared in one task, unless it has over MANY_BODIES; then they are counted by
+    hash, each string a row."""
     wanted = bodies.groupBy("place.key").agg(F.collect_list(F.struct("place.start", "place.strings", "head", "body")).alias("segments"))
 
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, rows in zip(*batch.columns):
+                text = zlib.decompress(packed.as_buffer())
+                start, count, head, body = (rows.values.field(i) for i in range(4))
+                yield pa.RecordBatch.from_arrays([head, body, pa.array([text[a:a + n + LENGTH - 1] for a, n in zip(start.to_pylist(), count.to_pylist())],
+                                                                       pa.binary())], ["head", "body", "passage"])
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def settled(head: int, held: list[tuple]) -> pa.RecordBatch:
+            own = [string_hashes(passage) for _, passage in held]
+            _, string, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+            often = np.split(times[string] > 1, np.cumsum([len(o) for o in own])[:-1])
+            return pa.RecordBatch.from_arrays([pa.array([head] * len(held), pa.int64()), pa.array([b for b, _ in held], pa.int64()),
+                                               pa.array([np.flatnonzero(o) for o in often], pa.list_(pa.int32()))], ["head", "body", "offsets"])
+        head, held = None, []
+        for batch in batches:
+            for here, body, passage in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if here != head and held:
+                    yield settled(head, held)
+                    held = []
+                head = here
+                held.append((body, passage.as_buffer()))
+        if held:
+            yield settled(head, held)
+
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, rows in zip(*batch.columns):
-                text, rows = text.as_buffer(), rows.values
-                start, count, head, body = (rows.field(i).to_numpy() for i in range(4))
-                found = []
-                for a, n in zip(start, count):
-                    at = np.arange(n)
-                    found.append(Bytes(np.frombuffer(text.slice(a, n + LENGTH - 1), np.uint8)).hashes(at, at + LENGTH).view(np.int64))
-                bounds = pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(head), pa.array(body), pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(found)))],
-                                                 ["head", "body", "strings"])
-    read = saved(texts.join(wanted, "key").select(F.col("text").cast("binary"), "segments").mapInArrow(
-        strings, "head long, body long, strings array<long>"), "suffix-strings")
-    each = read.select("head", "body", F.posexplode("strings").alias("offset", "string"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([string_hashes(p.as_buffer()) for p in batch.column(2)],
+                                                                                         pa.list_(pa.int64()))], ["head", "body", "strings"])
+    read = saved(texts.join(wanted, "key").select("packed", "segments").mapInArrow(
+        passages, "head long, body long, passage binary"), "suffix-passages")
+    sizes = read.groupBy("head").agg(F.count(F.lit(1)).alias("n"))
+    few = (read.join(sizes.filter(F.col("n") <= MANY_BODIES).select("head"), "head").repartition("head").sortWithinPartitions("head")
+           .mapInArrow(compared, "head long, body long, offsets array<int>"))
+    many = read.join(sizes.filter(F.col("n") > MANY_BODIES).select("head"), "head")
+    each = many.mapInArrow(strings, "head long, body long, strings array<long>").select("head", "body", F.posexplode("strings").alias("offset", "string"))
     often = each.groupBy("head", "string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("head", "string")
-    return each.join(often, ["head", "string"]).groupBy("head", "body").agg(F.collect_list("offset").alias("offsets"))
+    return few.union(each.join(often, ["head", "string"]).groupBy("head", "body").agg(F.collect_list("offset").alias("offsets")))
 
 
-def removed_runs(size: int, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def removed_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The maximal runs that the stretches from ``starts`` to ``ends`` cover."""
     order = np.argsort(starts, kind="stable")
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
@@ -199,33 +238,37 @@ def distinct_texts_without_repeats(docs: DataFrame) -> DataFrame:
     index = SuffixIndex()
     for batch in range(BATCHES):
         index.add(segments.filter(F.pmod(F.xxhash64("key"), F.lit(BATCHES)) == batch))
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
-    some = repeated_strings(texts, segments, index.open_heads)
-    verdicts = index.repeated().withColumn("offsets", F.lit(None).cast("array<int>")).union(some)
-    hits = segments.join(verdicts, ["head", "body"]).groupBy("key").agg(
-        F.collect_set(F.struct("start", "strings", "offsets")).alias("hits"))
+    shared = saved(segments.drop("again").join(index.shared_heads(), "head"), "suffix-shared")
+    texts = packed_texts(keyed)
+    bodies = saved(shared.filter("open").groupBy("head", "body").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "start", "strings")).alias("place")), "suffix-bodies")
+    everywhere = F.lit(None).cast("array<int>").alias("offsets")
+    verdicts = bodies.filter("n > 1").select("head", "body", everywhere).union(repeated_strings(texts, bodies))
+    hits = shared.filter("not open").select("key", "start", "strings", everywhere).union(
+        shared.filter("open").join(verdicts.filter("offsets is null or size(offsets) > 0"), ["head", "body"]).select("key", "start", "strings", "offsets"))
+    hits = hits.groupBy("key").agg(F.collect_set(F.struct("start", "strings", "offsets")).alias("hits"))
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, text, found in zip(*batch.columns):
-                text, key = text.as_buffer(), key.as_py()
+            for key, packed, found in zip(*batch.columns):
+                text, key = zlib.decompress(packed.as_buffer()), key.as_py()
                 if not found.is_valid:
-                    rows.append((key, text.size, 0, 0, text.to_pybytes()))
+                    rows.append((key, len(text), 0, 0, text))
                     continue
                 starts, ends = [], []
                 for start, strings, offsets in zip(*(found.values.field(i) for i in range(3))):
                     own = np.array([start.as_py()]) if not offsets.is_valid else start.as_py() + offsets.values.to_numpy().astype(np.int64)
                     starts.append(own)
                     ends.append(own + LENGTH + (0 if offsets.is_valid else strings.as_py() - 1))
-                starts, ends = removed_runs(text.size, np.concatenate(starts), np.concatenate(ends))
-                kept = b"".join(text.slice(a, b - a).to_pybytes() for a, b in zip([0, *ends.tolist()], [*starts.tolist(), text.size]))
-                rows.append((key, text.size, text.size - len(kept), len(starts), kept))
+                starts, ends = removed_runs(np.concatenate(starts), np.concatenate(ends))
+                kept = b"".join(text[a:b] for a, b in zip([0, *ends.tolist()], [*starts.tolist(), len(text)]))
+                rows.append((key, len(text), len(text) - len(kept), len(starts), kept))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                  ["key", "n_bytes", "n_removed", "n_spans", "kept"])
-    return texts.join(hits, "key", "left").select("key", F.col("text").cast("binary"), "hits").mapInArrow(
+    return texts.join(hits, "key", "left").select("key", "packed", "hits").mapInArrow(
         cleaned, "key binary, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -45,10 +45,11 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("piece", [suffix_dedup.PIECE, 256])
-def test_same_as_brute_force(spark, monkeypatch, piece):
-    """Also when texts are cut into many pieces."""
+@pytest.mark.parametrize("piece,many", [(suffix_dedup.PIECE, suffix_dedup.MANY_BODIES), (256, 2)])
+def test_same_as_brute_force(spark, monkeypatch, piece, many):
+    """Also when texts are cut into many pieces and most heads have many bodies."""
     monkeypatch.setattr(suffix_dedup, "PIECE", piece)
+    monkeypatch.setattr(suffix_dedup, "MANY_BODIES", many)
     texts = made_up_texts()
     rows = [(i, t, "k", 1, None) for i, t in enumerate(texts)]
     got = sorted(tuple(r) for r in without_repeats(spark.createDataFrame(rows, SCHEMA)).select(
