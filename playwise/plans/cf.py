@@ -7,7 +7,7 @@ expression over exact integer sums of one pair join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_RUN_DATE, Params
@@ -34,16 +34,18 @@ def pearson_of(prefs: DataFrame) -> DataFrame:
     return sim.similarity(pair_stats_of(prefs), "pearson")
 
 
-def candidate_games(spark: SparkSession, folder: str, prefs: DataFrame) -> DataFrame:
-    """Mini games with at least one rating: the allowed targets of predictions."""
-    minis = mini_games(read_table(spark, folder, "game_catalogue"))
+def candidate_games(spark: SparkSession, folder: str, prefs: DataFrame, minis: DataFrame | None = None) -> DataFrame:
+    """Mini games with at least one rating: the allowed targets of predictions. ``minis``
+    replaces those of the catalogue."""
+    if minis is None:
+        minis = mini_games(read_table(spark, folder, "game_catalogue"))
     return minis.join(prefs.select("gid").distinct(), "gid", "left_semi")
 
 
 def predicted(spark: SparkSession, folder: str, prefs: DataFrame, sims: DataFrame,
-              params: Params = DEFAULT) -> DataFrame:
+              params: Params = DEFAULT, minis: DataFrame | None = None) -> DataFrame:
     kept = prune_prefs(prefs, params.max_prefs_per_user)
-    return predict(kept, sims, prefs, candidate_games(spark, folder, prefs), params.min_points)
+    return predict(kept, sims, prefs, candidate_games(spark, folder, prefs, minis), params.min_points)
 
 
 def top_recommendations(pred: DataFrame, n: int) -> DataFrame:
@@ -164,6 +166,32 @@ def cf_user_recommendations(spark: SparkSession, folder: str, run_date=DEFAULT_R
     return to_json_lists(top, "uid", "gid", r3("score"), "rank")
 
 
+def recommendation_reasons(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT,
+                           reasons: int = 3) -> DataFrame:
+    """Why a game is recommended: the games the user rated that add most to its score.
+
+    Only listed games are traced back, so the join has at most (recommendations per user) x
+    (kept prefs) rows a user, each looked up in the similarities by both games.
+    """
+    prefs = cf_prefs(spark, folder, run_date, params)
+    sims = sim.mirror(pearson_of(prefs)).checkpoint()
+    listed = top_recommendations(predicted(spark, folder, prefs, sims, params), params.cf_recommendations)
+    return reasons_of(listed, prune_prefs(prefs, params.max_prefs_per_user), sims, reasons)
+
+
+def reasons_of(listed: DataFrame, kept: DataFrame, sims: DataFrame, n: int) -> DataFrame:
+    """(uid, gid, because, weight, rank) for the ``listed`` (uid, gid): the ``n`` kept prefs
+    (uid, gid, x) of the largest positive weight s * r / sum(|s|). All weights of a game add
+    up to its predicted score."""
+    votes = (listed.select("uid", "gid").join(kept.select("uid", F.col("gid").alias("because"), "x"), "uid")
+             .join(sims.select(F.col("item").alias("because"), F.col("other").alias("gid"), "sim"), ["because", "gid"]))
+    total = F.sum(F.abs("sim")).over(Window.partitionBy("uid", "gid"))
+    weight = F.bround(F.col("sim") * F.col("x") / F.lit(1000.0) / F.nullif(total, F.lit(0.0)), 6)
+    positive = votes.withColumn("weight", weight).filter("weight > 0")
+    top = top_n(positive, ["uid", "gid"], [F.col("weight").desc(), F.col("because")], n, "rank")
+    return top.select("uid", "gid", "because", "weight", F.col("rank").cast("int").alias("rank"))
+
+
 def cf_recommendations_restricted(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
                                   params: Params = DEFAULT) -> DataFrame:
     """CF recommendations for a user list and a candidate list, minus explicit
@@ -311,6 +339,18 @@ SELECT uid, to_json(list(map([gid], [round_even(score, 3)]) ORDER BY rn))::VARCH
 FROM t WHERE rn <= 30 GROUP BY uid
 """
 
+# The three rated games that speak most for each listed game.
+RECOMMENDATION_REASONS_SQL = f"""WITH {_SIMS},
+t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, gid) AS rn FROM pred) WHERE rn <= 30),
+w AS (SELECT t.uid, t.gid, k.gid AS because,
+             round_even(s.sim * k.x / 1000 / sum(abs(s.sim)) OVER (PARTITION BY t.uid, t.gid), 6) AS weight
+      FROM t JOIN kept k ON k.uid = t.uid JOIN sims s ON s.item = k.gid AND s.other = t.gid)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY uid, gid ORDER BY weight DESC, because) AS INT) AS rank
+  FROM w WHERE weight > 0)
+WHERE rank <= 3
+"""
+
 # Dense ids of users and games.
 DENSE_ID_DICTIONARY_SQL = f"""WITH m AS ({MERGED_RATINGS_SQL}),
 c AS (SELECT 'user' AS kind, uid AS id, count(*) AS n_ratings FROM m GROUP BY uid

@@ -18,6 +18,7 @@ from ..session import checkpoint_root
 from ..sources.tables import read_table
 
 DAILY_KEYS = ("day", "uid", "lang", "gid")
+DAILY_SCHEMA = "uid string, lang string, gid string, rate double, day date"
 
 
 # ---------------------------------------------------------------- daily ratings
@@ -44,20 +45,54 @@ def write_daily_ratings(ratings: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
-def backfill(spark: SparkSession, folder: str, target: str, start, end, params: Params = DEFAULT) -> int:
-    """Recompute and replace the day partitions of [start, end) in ``target``. A day that
-    has no ratings any more is overwritten by an empty partition."""
+def daily_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that ``write_daily_ratings`` wrote; it may hold no day yet."""
+    return spark.read.schema(DAILY_SCHEMA).parquet(path)
+
+
+def replace_days(ratings: DataFrame, target: str, start, end) -> int:
+    """Make the days of [start, end) in ``target`` hold exactly ``ratings``. A day that has no
+    ratings any more is overwritten by an empty partition. Returns the rows written."""
+    spark = ratings.sparkSession
     checkpoint_root(spark)
-    rows = backfill_daily_ratings(spark, folder, start, end, params).checkpoint()
+    rows = ratings.select("uid", "lang", "gid", "rate", "day").checkpoint()
     write_daily_ratings(rows, target)
-    inside = spark.read.parquet(target).filter(
-        (F.col("day") >= F.lit(as_date(start))) & (F.col("day") < F.lit(as_date(end))))
+    inside = daily_table(spark, target).filter(_in_range(start, end))
     # At most one row per day of the range.
     for stale in inside.select("day").distinct().join(rows.select("day").distinct(), "day", "left_anti").collect():
         rows.drop("day").limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/day={stale['day']}")
     return rows.count()
 
 
+def _in_range(start, end):
+    return (F.col("day") >= F.lit(as_date(start))) & (F.col("day") < F.lit(as_date(end)))
+
+
+def backfill(spark: SparkSession, folder: str, target: str, start, end, params: Params = DEFAULT) -> int:
+    """Recompute and replace the day partitions of [start, end) in ``target``."""
+    return replace_days(backfill_daily_ratings(spark, folder, start, end, params), target, start, end)
+
+
+def day_fingerprints(table: DataFrame) -> dict:
+    """Rows and an order-free content hash per day; one entry per day partition."""
+    content = F.xxhash64("uid", "lang", "gid", "rate").cast("decimal(38,0)")
+    return {r["day"]: (r["n"], r["content"]) for r in
+            table.groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.sum(content).alias("content")).collect()}
+
+
+def replace_days_checked(ratings: DataFrame, target: str, start, end) -> int:
+    """``replace_days`` on a long-lived table: compares all other days before and after the
+    write and fails if one changed."""
+    others = daily_table(ratings.sparkSession, target).filter(~_in_range(start, end))
+    before = day_fingerprints(others)
+    written = replace_days(ratings, target, start, end)
+    after = day_fingerprints(daily_table(ratings.sparkSession, target).filter(~_in_range(start, end)))
+    changed = sorted(day for day in before.keys() | after.keys() if before.get(day) != after.get(day))
+    if changed:
+        raise RuntimeError(f"days outside {start} to {end} changed in {target}: {', '.join(map(str, changed))}")
+    return written
+
+
 _DAILY_BODY = """
   v AS (
     SELECT event_id, action, ts, gid, uid, CAST(ts AS DATE) AS day,
