@@ -16,13 +16,17 @@ def _split_trimmed(c):
     return F.transform(F.split(F.col(c), ":", -1), lambda e: F.trim(e))
 
 
+def usable_tags():
+    """The non-empty tag ids of a tag-file row, trimmed."""
+    return F.filter(_split_trimmed("tagids"), lambda e: e != "")
+
+
 def tag_long_form(game_tags: DataFrame) -> DataFrame:
     """(gid, lang, tag, pos, name): tag ids split on ':', trimmed, empty ones dropped;
     pos = first position among the kept ids; name = tag name at that position.
     Repeated rows are copies and count once."""
     t = game_tags.dropDuplicates(["gid", "lang"])
-    ids = F.filter(_split_trimmed("tagids"), lambda e: e != "")
-    s = t.select("gid", "lang", ids.alias("ids"), _split_trimmed("tagnames").alias("names"))
+    s = t.select("gid", "lang", usable_tags().alias("ids"), _split_trimmed("tagnames").alias("names"))
     e = s.select("gid", "lang", "ids", "names", F.explode(F.array_distinct("ids")).alias("tag"))
     pos = F.array_position("ids", F.col("tag")).cast("int")
     return e.select("gid", "lang", "tag", pos.alias("pos"), F.try_element_at("names", pos).alias("name"))
@@ -31,8 +35,7 @@ def tag_long_form(game_tags: DataFrame) -> DataFrame:
 def tagless_rows(game_tags: DataFrame) -> DataFrame:
     """Distinct tag-file rows without a usable tag id, counted by the loader."""
     t = game_tags.dropDuplicates(["gid", "lang"])
-    ids = F.filter(_split_trimmed("tagids"), lambda e: e != "")
-    return t.filter(F.size(ids) == 0)
+    return t.filter(F.size(usable_tags()) == 0)
 
 
 def resolve_tag_languages(pairs: DataFrame, long_tags: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, DEFAULT_RUN_DATE, Params
 from ..functions.columns import id_index, r3
 from ..operators import similarity as sim
+from ..operators.expand import self_pairs
 from ..operators.indexing import dense_index
 from ..operators.lists import to_json_lists
 from ..operators.predict import predict, prune_prefs
@@ -93,6 +94,41 @@ def heavy_user_sampling(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_D
     return sim.cap_user_prefs(prefs, k, params.seed).select("uid", "gid", "x")
 
 
+def similarity_min_prefs(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT,
+                         minima=(1, 2, 3, 5, 10)) -> DataFrame:
+    """What leaving users with fewer than a minimum of prefs out of the similarity phase
+    costs: users, prefs, games and co-rated pairs that stay, per minimum.
+
+    Pairs are joined once. The largest number of prefs among a pair's co-raters is the
+    highest minimum that keeps it; a game is kept alike.
+    """
+    prefs = cf_prefs(spark, folder, run_date, params)
+    sizes = prefs.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+    sized = prefs.select("uid", "gid").join(sizes, "uid")
+    games = sized.groupBy("gid").agg(F.max("n").alias("n"))
+    pairs = (self_pairs(sized, "uid", "gid", "n").groupBy("item_a", "item_b").agg(F.max("va").alias("n")))
+
+    def kept(rows: DataFrame, name: str, amount=F.lit(1)) -> DataFrame:
+        """One row: how much of ``rows`` each minimum keeps."""
+        return rows.agg(*[F.coalesce(F.sum(F.when(F.col("n") >= m, amount)), F.lit(0)).alias(f"{name}_{m}") for m in minima])
+    row = {}
+    for counts in (kept(sizes, "users"), kept(sizes, "prefs", F.col("n")), kept(games, "games"), kept(pairs, "pairs")):
+        row |= counts.first().asDict()
+    everybody = sizes.count()
+    return spark.createDataFrame(
+        [(m, row[f"users_{m}"], everybody - row[f"users_{m}"], row[f"prefs_{m}"], row[f"games_{m}"], row[f"pairs_{m}"]) for m in minima],
+        "min_prefs int, users bigint, left_out bigint, prefs bigint, games bigint, pairs bigint")
+
+
+def split_by_min_prefs(prefs: DataFrame, minimum: int, root: str) -> tuple[DataFrame, DataFrame]:
+    """The prefs of users with at least ``minimum`` of them, and the users left out (uid, n),
+    both saved under ``root``."""
+    sizes = prefs.groupBy("uid").agg(F.count(F.lit(1)).alias("n"))
+    prefs.join(sizes.filter(F.col("n") >= minimum).select("uid"), "uid").write.mode("overwrite").parquet(f"{root}/prefs")
+    sizes.filter(F.col("n") < minimum).write.mode("overwrite").parquet(f"{root}/left_out")
+    return tuple(prefs.sparkSession.read.parquet(f"{root}/{name}") for name in ("prefs", "left_out"))
+
+
 def item_pair_stats(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Exact item and co-rated pair sums, one row per pair a < b."""
     return sim.pair_stats(cf_prefs(spark, folder, run_date, params))
@@ -166,6 +202,20 @@ def cf_user_recommendations(spark: SparkSession, folder: str, run_date=DEFAULT_R
     return to_json_lists(top, "uid", "gid", r3("score"), "rank")
 
 
+def cf_recommendations_min_points_one(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
+    """Predictions that one pref may support beside those that need two: a game's place in
+    each order, null beyond the length of a list."""
+    prefs = cf_prefs(spark, folder, run_date, params)
+    pred = predicted(spark, folder, prefs, sim.mirror(pearson_of(prefs)), params.with_(min_points=1))
+    pred = pred.withColumn("score", F.bround("score", 6))
+    order = Window.partitionBy("uid").orderBy(F.col("score").desc(), "gid")
+    enough = F.col("points") >= params.min_points
+    ranked = pred.withColumn("one", F.row_number().over(order)).withColumn("two", F.when(enough, F.count_if(enough).over(
+        order.rowsBetween(Window.unboundedPreceding, 0))))
+    ranks = [F.when(F.col(c) <= params.cf_recommendations, F.col(c)).cast("int").alias(f"rank_{c}") for c in ("one", "two")]
+    return ranked.select("uid", "gid", "score", "points", *ranks).filter("rank_one is not null or rank_two is not null")
+
+
 def recommendation_reasons(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT,
                            reasons: int = 3) -> DataFrame:
     """Why a game is recommended: the games the user rated that add most to its score.
@@ -339,6 +389,28 @@ SELECT uid, to_json(list(map([gid], [round_even(score, 3)]) ORDER BY rn))::VARCH
 FROM t WHERE rn <= 30 GROUP BY uid
 """
 
+# Places among the predictions that one pref may support, and among those that need two.
+CF_RECOMMENDATIONS_MIN_POINTS_ONE_SQL = f"""WITH {_SIMS.replace("HAVING count(*) >= 2 AND", "HAVING")},
+s AS (SELECT uid, gid, round_even(score, 6) AS score, points FROM pred),
+r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, gid) AS one,
+             CASE WHEN points >= 2 THEN row_number() OVER (PARTITION BY uid, points >= 2 ORDER BY score DESC, gid) END AS two FROM s)
+SELECT uid, gid, score, points, CAST(CASE WHEN one <= 30 THEN one END AS INT) AS rank_one,
+       CAST(CASE WHEN two <= 30 THEN two END AS INT) AS rank_two
+FROM r WHERE one <= 30 OR two <= 30
+"""
+
+# What each minimum of prefs per user leaves of the similarity phase.
+SIMILARITY_MIN_PREFS_SQL = f"""WITH p AS ({PREFS_SQL}), u AS (SELECT uid, count(*) AS n FROM p GROUP BY uid),
+m AS (SELECT unnest([1, 2, 3, 5, 10]) AS min_prefs),
+s AS (SELECT min_prefs, p.uid, gid FROM m, p JOIN u ON u.uid = p.uid WHERE n >= min_prefs),
+c AS (SELECT min_prefs, count(DISTINCT uid) AS users, count(*) AS prefs, count(DISTINCT gid) AS games FROM s GROUP BY min_prefs),
+g AS (SELECT a.min_prefs, count(DISTINCT (a.gid, b.gid)) AS pairs
+      FROM s a JOIN s b ON a.min_prefs = b.min_prefs AND a.uid = b.uid AND a.gid < b.gid GROUP BY a.min_prefs)
+SELECT CAST(min_prefs AS INT) AS min_prefs, coalesce(users, 0) AS users, (SELECT count(*) FROM u) - coalesce(users, 0) AS left_out,
+       coalesce(prefs, 0) AS prefs, coalesce(games, 0) AS games, coalesce(pairs, 0) AS pairs
+FROM m LEFT JOIN c USING (min_prefs) LEFT JOIN g USING (min_prefs)
+"""
+
 # The three rated games that speak most for each listed game.
 RECOMMENDATION_REASONS_SQL = f"""WITH {_SIMS},
 t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, gid) AS rn FROM pred) WHERE rn <= 30),

@@ -26,10 +26,15 @@ def _array(element: str):
     return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
 
 
-def _parsed(lists: DataFrame) -> DataFrame:
+def accepted():
+    """Whether recs as a whole is a JSON array of one-key objects."""
     arr = _array("map<string,string>")
     ok = arr.isNotNull() & F.forall(arr, lambda m: F.coalesce(F.size(m) == 1, F.lit(False)))
-    return lists.withColumn("_arr", arr).withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    return F.coalesce(ok, F.lit(False))
+
+
+def _parsed(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("_arr", _array("map<string,string>")).withColumn("_ok", accepted())
 
 
 def malformed_lists(lists: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from conftest import rows_of_spark, sf_dir
 from playwise.plans import ratings
 
@@ -42,3 +44,22 @@ def test_backfill_clears_days_without_actions(spark):
     ratings.write_daily_ratings(planted, target)
     assert ratings.backfill(spark, sf_dir("sf0.001"), target, "2026-01-05", "2026-01-12") == 0
     assert [r.uid for r in spark.read.parquet(target).collect()] == ["u-kept"]
+
+
+def test_checked_write_fails_when_another_day_changes(spark, monkeypatch):
+    """Writing a range twice, or day by day, gives the same table; a write that touches
+    another day is reported."""
+    folder, target = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="checked-write-test-") + "/daily"
+    every = ratings.daily_ratings(spark, folder)
+    ratings.write_daily_ratings(every.selectExpr("day", "uid", "lang", "gid", "1D as rate"), target)
+    start, end = dt.date(2026, 11, 28), dt.date(2026, 12, 3)
+    ratings.replace_days_checked(ratings.daily_ratings(spark, folder, start, end), target, start, end)
+    once = rows_of_spark(ratings.daily_table(spark, target))
+    assert sum(r[3] != 1.0 for r in once) > 0
+    day = start
+    while day < end:
+        ratings.replace_days_checked(ratings.daily_ratings(spark, folder, day, day + dt.timedelta(days=1)), target, day, day + dt.timedelta(days=1))
+        day += dt.timedelta(days=1)
+    assert rows_of_spark(ratings.daily_table(spark, target)) == once
+    with pytest.raises(RuntimeError, match="2026-11-27"):
+        ratings.replace_days_checked(ratings.daily_ratings(spark, folder, "2026-11-27", end), target, start, end)
