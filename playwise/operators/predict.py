@@ -1,24 +1,60 @@
-"""Item-based prediction: a user's rating of an unrated item from item similarities."""
+"""Item-based prediction: a user's rating of an unrated item from item similarities.
+
+A kept pref votes for every neighbour of its item, so votes far outnumber prefs and
+predictions. They are never rows: users are cut into blocks, target items into blocks, and
+each pair of blocks is one group in which all votes of its users for its targets are added
+up at once. Only the sums leave the group.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .expand import fan_out_join
 from .indexing import dense_index
 from .topn import top_n_with_ties
 
 FIXED_BITS = 50
 HALF_BITS = 25
 HALF_MASK = (1 << HALF_BITS) - 1
+# Prefs and similarities in one group, and sums a group keeps at once; they bound its memory.
+GROUP_PREFS, GROUP_SIMS, SUMS = 500_000, 2_000_000, 1_000_000
+NAMES = ("_n_hi", "_n_lo", "_d_hi", "_d_lo", "points")
 
 
-def _split_sum(q, name):
-    """Sums of the high and low 25-bit halves of a fixed-point bigint column."""
-    return [F.sum(F.shiftright(q, HALF_BITS)).alias(f"{name}_hi"),
-            F.sum(q.bitwiseAND(F.lit(HALF_MASK))).alias(f"{name}_lo")]
+def summed_votes(min_points: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """For one pair of blocks: prefs (_u, _i, _x) and similarities (_i, _o, _q) to one row
+    (_u, _o, NAMES) per user and target with at least ``min_points`` votes."""
+    def add_up(prefs: pa.Table, sims: pa.Table) -> pa.Table:
+        user = prefs["_u"].combine_chunks().dictionary_encode()
+        users, u = user.dictionary, user.indices.to_numpy()
+        i, x = prefs["_i"].to_numpy(), prefs["_x"].to_numpy()
+        targets, o = np.unique(sims["_o"].to_numpy(), return_inverse=True)
+        by_item = np.argsort(sims["_i"].to_numpy(), kind="stable")
+        item, o, q = sims["_i"].to_numpy()[by_item], o[by_item], sims["_q"].to_numpy()[by_item]
+        parts = np.stack([q >> HALF_BITS, q & HALF_MASK, np.abs(q) >> HALF_BITS, np.abs(q) & HALF_MASK])
+        found, step = [], max(1, SUMS // max(len(targets), 1))
+        order = np.lexsort((i, u // step))
+        for rows in np.split(order, np.flatnonzero(np.diff(u[order] // step)) + 1) if len(order) and len(targets) else []:
+            first = u[rows[0]] // step * step
+            sums = np.zeros((len(NAMES), min(step, len(users) - first), len(targets)), np.int64)
+            for voters in np.split(rows, np.flatnonzero(np.diff(i[rows])) + 1):
+                near = slice(*np.searchsorted(item, [i[voters[0]], i[voters[0]] + 1]))
+                # A user rates an item once, and an item has a neighbour once: no cell repeats.
+                cell = np.ix_(u[voters] - first, o[near])
+                for k in range(4):
+                    sums[k][cell] += parts[k, near] * (x[voters, None] if k < 2 else 1)
+                sums[4][cell] += 1
+            row, column = np.nonzero(sums[4] >= max(min_points, 1))
+            found.append((row + first, targets[column], *sums[:, row, column]))
+        row, *columns = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * (2 + len(NAMES))
+        return pa.table([users.take(pa.array(row)), *map(pa.array, columns)], names=["_u", "_o", *NAMES])
+    return add_up
 
 
 def _unsplit(name):
@@ -45,40 +81,34 @@ def predict(kept: DataFrame, sims: DataFrame, rated: DataFrame, candidates: Data
     score = sum(s * r) / sum(|s|) with r = x / 1000, or sum(s) for boolean data;
     points = number of voting prefs; keep points >= min_points (and sum|s| > 0).
     """
-    # Votes are keyed by (user, item) and far outnumber the items, whose ids may be
-    # long strings: dense integer ids for the items keep the vote shuffle and the
-    # hash aggregation small. The dictionary has one row per item.
-    checkpoint_root(kept.sparkSession)
+    # Dense integer ids keep both inputs of the groups small. The dictionary has one row per item.
+    spark = kept.sparkSession
+    checkpoint_root(spark)
     s = sims.select("item", "other", "sim")
     if candidates is not None:
         s = s.join(candidates.select(F.col(item).alias("other")), "other", "left_semi")
     s = s.checkpoint()
+    target_blocks = max(1, -(-s.count() // GROUP_SIMS))
     ids = dense_index(s.select("item").union(s.select("other")).distinct(), "item", "_i")
     to_other = ids.select(F.col("item").alias("other"), F.col("_i").alias("_o"))
-    s = s.join(ids, "item").join(to_other, "other").select("_i", "_o", "sim")
-    voters = (kept.select(F.col(user).alias("_u"), F.col(item).alias("item"), F.col(x).alias("_x"))
-              .join(ids, "item").select("_u", "_i", "_x"))
-    # One vote per kept pref and neighbour of its item: a popular item has both
-    # many voters and many neighbours, so its votes are spread over buckets.
-    votes = fan_out_join(voters, s, "_i", "_u", regroup=["_u", "_o"])
-    # Each similarity becomes an integer multiple of 2^-50, summed as two 25-bit
-    # halves in bigint: exact, so sums do not depend on the order rows reach the
-    # aggregate and equal vote sets tie exactly, yet as fast as double sums.
-    q = F.round(F.col("sim") * F.lit(float(1 << FIXED_BITS))).cast("bigint")
-    aq = F.abs(q)
+    # Each similarity becomes an integer multiple of 2^-50, summed as two 25-bit halves:
+    # exact, so equal vote sets tie exactly whatever their order.
+    q = F.round(F.col("sim") * F.lit(float(1 << FIXED_BITS))).cast("bigint").alias("_q")
+    s = s.join(ids, "item").join(to_other, "other").select("_i", "_o", q)
+    voters = (kept.select(F.col(user).alias("_u"), F.col(item).alias("item"), F.lit(1).cast("bigint").alias("_x") if boolean else F.col(x).alias("_x"))
+              .join(ids, "item").select("_u", "_i", "_x").checkpoint())
+    user_blocks = max(1, -(-voters.count() // GROUP_PREFS), -(-spark.sparkContext.defaultParallelism // target_blocks))
+
+    def every(blocks: int, name: str):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(name)
+    left = voters.select("*", F.pmod(F.xxhash64("_u"), F.lit(user_blocks)).cast("int").alias("_ub"), every(target_blocks, "_tb"))
+    right = s.select("*", F.pmod("_o", F.lit(target_blocks)).cast("int").alias("_tb"), every(user_blocks, "_ub"))
+    out = left.groupBy("_ub", "_tb").cogroup(right.groupBy("_ub", "_tb")).applyInArrow(
+        summed_votes(min_points), "_u string, _o bigint, " + ", ".join(f"{n} bigint" for n in NAMES))
     if boolean:
-        agg = votes.groupBy("_u", "_o").agg(*_split_sum(q, "_n"), F.count(F.lit(1)).alias("points"))
-        out = agg.withColumn("score", _unsplit("_n"))
+        out = out.withColumn("score", _unsplit("_n"))
     else:
-        xv = F.col("_x")
-        agg = votes.groupBy("_u", "_o").agg(
-            F.sum(F.shiftright(q, HALF_BITS) * xv).alias("_n_hi"),
-            F.sum(q.bitwiseAND(F.lit(HALF_MASK)) * xv).alias("_n_lo"),
-            *_split_sum(aq, "_d"), F.count(F.lit(1)).alias("points"))
-        out = agg.filter((F.col("_d_hi") > 0) | (F.col("_d_lo") > 0)).withColumn(
-            "score", (_unsplit("_n") / F.lit(1000.0)) / _unsplit("_d"))
-    # Rated items go after the aggregation, which has far fewer rows than the votes.
+        out = out.filter((F.col("_d_hi") > 0) | (F.col("_d_lo") > 0)).withColumn("score", (_unsplit("_n") / F.lit(1000.0)) / _unsplit("_d"))
     seen = rated.select(F.col(user).alias("_u"), F.col(item).alias("other")).join(to_other, "other")
-    out = (out.filter(F.col("points") >= min_points).join(seen.select("_u", "_o"), ["_u", "_o"], "left_anti")
-           .join(to_other, "_o"))
+    out = out.join(seen.select("_u", "_o"), ["_u", "_o"], "left_anti").join(to_other, "_o")
     return out.select(F.col("_u").alias(user), F.col("other").alias(item), "score", "points")

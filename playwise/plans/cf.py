@@ -252,10 +252,12 @@ def cf_recommendations_restricted(spark: SparkSession, folder: str, run_date=DEF
     items = mini_games(read_table(spark, folder, "game_catalogue"))
     excluded = (list_elements(lists.filter(F.col("kind") == "user_tag"))
                 .select(F.col("id").alias("uid"), "gid").distinct())
-    pred = cf_predicted_ratings(spark, folder, run_date, params)
-    pred = (pred.join(users, "uid", "left_semi").join(items, "gid", "left_semi")
-            .join(excluded, ["uid", "gid"], "left_anti"))
-    top = top_recommendations(pred, params.cf_recommendations)
+    prefs = cf_prefs(spark, folder, run_date, params)
+    # Similarities need everybody's prefs; only the listed users and games are predicted for.
+    kept = prune_prefs(prefs.join(users, "uid", "left_semi"), params.max_prefs_per_user)
+    pred = predict(kept, sim.mirror(pearson_of(prefs)), prefs.join(users, "uid", "left_semi"), candidate_games(spark, folder, prefs, items),
+                   params.min_points)
+    top = top_recommendations(pred.join(excluded, ["uid", "gid"], "left_anti"), params.cf_recommendations)
     return top.select("uid", "gid", "score", F.col("rank").cast("int").alias("rank"))
 
 
