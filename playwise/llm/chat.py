@@ -42,25 +42,29 @@ def branches(messages: DataFrame) -> DataFrame:
     """(tree, leaf, message, back) for every message on the path from each leaf to its
     root; ``back`` is its distance from the leaf.
 
-    A message whose parent is missing or null is a root. Messages on a cycle have no
-    leaf below or above them that ends, and are left out.
+    A message whose parent is missing or null is a root. Branches that lead up into a cycle
+    never begin and are left out, and so are messages without a tree or an id.
     """
     ids = messages.select("tree", "message")
     links = messages.select("tree", "message", "parent").join(
         ids.select("tree", F.col("message").alias("parent")), ["tree", "parent"]).filter("parent <> message")
-    up = saved(links.select("tree", "message", F.col("parent").alias("above")), "chat-links")
+    sizes = ids.groupBy("tree").agg(F.count(F.lit(1)).alias("size"))
+    up = saved(links.select("tree", "message", F.col("parent").alias("above")).join(sizes, "tree"), "chat-links")
     leaves = ids.join(up.select("tree", F.col("above").alias("message")), ["tree", "message"], "left_anti")
     paths = saved(leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).alias("back")), "chat-paths")
-    length = 1
+    length, endless = 1, ids.limit(0)
     while not up.isEmpty():
         # ``up`` leads ``length`` messages up, ``paths`` covers the first ``length`` of each path.
         further = paths.join(up, ["tree", "message"]).select(
             "tree", "leaf", F.col("above").alias("message"), (F.col("back") + length).alias("back"))
         paths = saved(paths.union(further), "chat-paths")
         next_up = up.select("tree", F.col("message").alias("above"), F.col("above").alias("top"))
-        up = saved(up.join(next_up, ["tree", "above"]).select("tree", "message", F.col("top").alias("above")), "chat-links")
+        up = saved(up.join(next_up, ["tree", "above"]).select("tree", "message", F.col("top").alias("above"), "size"), "chat-links")
         length *= 2
-    return paths
+        # No path of a tree is longer than the tree, unless it runs in a cycle.
+        endless = endless.union(up.filter(F.col("size") <= length).select("tree", "message"))
+        up = up.filter(F.col("size") > length)
+    return paths.join(endless.select("tree", F.col("message").alias("leaf")), ["tree", "leaf"], "left_anti")
 
 
 def formatted_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:

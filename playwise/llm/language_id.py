@@ -88,7 +88,7 @@ class LanguageModel:
     def fit(cls, labels: list[str], bits: list[bytes]) -> LanguageModel:
         languages = sorted(set(labels))
         if not languages:
-            return cls([UNKNOWN], np.zeros((1 << SLOT_BITS, 1), np.float32))
+            return cls([], np.zeros((1 << SLOT_BITS, 1), np.float32))
         rows = np.frombuffer(b"".join(bits), np.uint8).reshape(len(bits), -1)
         unit = lambda some: (lambda x: x / norms(x))(np.unpackbits(some, axis=1).astype(np.float32))
         landmarks = unit(rows[:LANDMARKS])
@@ -102,6 +102,8 @@ class LanguageModel:
         return cls(languages, (landmarks.T @ (whitening @ solved)).astype(np.float32))
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
         rows = presence(texts)
         scores = np.clip(rows @ self.weights / norms(rows), 0, 1)
         best = scores.argmax(1)
@@ -124,7 +126,8 @@ def predicted(model: LanguageModel, text: str = "text") -> Column:
         parts = [model.predict(texts[at:at + 64].tolist()) for at in range(0, len(texts), 64)]
         return pd.DataFrame({"lang": [x for langs, _ in parts for x in langs],
                              "score": np.concatenate([s for _, s in parts] or [np.zeros(0)])})
-    return predict(text)
+    # Said to be non-deterministic, so that Spark does not predict once for a filter and again for the output.
+    return predict.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

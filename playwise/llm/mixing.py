@@ -122,10 +122,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix uses it, with its
     own columns. Rows that repeat an id and text are used or left together; a null
     source is a source; an empty table gives an empty mix."""
-    _, plan = mixed(docs)
-    out = uses(keyed(docs), plan).filter("_uses > 0")
-    return out.withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    # The row travels as one column, so that its own columns may have any name.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", "text", "source")
+    _, plan = mixed(rows)
+    out = uses(keyed(rows), plan).filter("_uses > 0")
+    return out.withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select("_row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -323,9 +323,10 @@ def one_per_class(docs: DataFrame) -> DataFrame:
     all its columns. If several texts share that doc_id, the smallest text key stays."""
     named = near_duplicate_classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
     stays = saved(named.groupBy("class_label").agg(F.min("text_key").alias("_key")).select("_key"), "near-stays")
-    kept = docs.withColumn("_key", text_key(whole())).join(stays, "_key", "left_semi")
+    # The row travels as one column, so that its own columns may have any name.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "doc_id", text_key(whole()).alias("_key"))
     first = F.row_number().over(Window.partitionBy("_key").orderBy(F.col("doc_id").asc_nulls_last())) == 1
-    return kept.withColumn("_first", first).filter("_first").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.join(stays, "_key", "left_semi").withColumn("_first", first).filter("_first").select("_row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -152,3 +152,14 @@ def test_best_branch_of_a_reply_tree(spark):
     best = next(r for r in read if r.tree == "t" and r["rank"] == 1)
     assert [tuple(t) for t in best.turns] == [("user", mark), ("assistant", mark), ("us\ner", ""), ("assistant", "end<")]
     assert best.learned == mark + "end<"
+
+
+def test_reply_cycles_end(spark):
+    """Made-up messages that answer each other are left out, with what answers them; messages
+    without a tree too. Other branches of the tree stay."""
+    rows = [("t", 1, 3), ("t", 2, 1), ("t", 3, 2), ("t", 4, 3), ("t", 5, None), ("t", 6, 5), ("u", 1, 2), ("u", 2, 1), (None, 1, None), ("v", 1, 1)]
+    messages = spark.createDataFrame([(*r, "user", "hello", 0.0) for r in rows], "tree string, message bigint, parent bigint, role string, text string, score double")
+    got = chat.formatted_branches(messages, per_tree=9).collect()
+    assert sorted((r.tree, r.leaf) for r in got) == [("t", 6), ("v", 1)]
+    empty = messages.limit(0)
+    assert chat.formatted_branches(empty).count() == 0
