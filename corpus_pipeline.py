@@ -15,10 +15,15 @@ from playwise.llm.common import documents, saved, tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language; ``lang`` becomes the predicted one."""
-    found = docs.withColumn("_found", language_id.predicted(language_id.train(docs)))
-    kept = found.filter(F.col("_found.lang") != language_id.UNKNOWN)
-    return kept.withColumn("lang", F.col("_found.lang")).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Drop documents without a recognisable language; ``lang`` becomes the predicted one.
+    If no document is labelled, no language can be learned: then only documents without a
+    letter go, and ``lang`` stays null."""
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), language_id.predicted(model).alias("_found"))
+    kept = rows.filter(F.col("_found.lang") != language_id.UNKNOWN)
+    return kept.select(F.col("_row").withField("lang", F.col("_found.lang")).alias("_row")).select("_row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
