@@ -66,18 +66,19 @@ def play_tags(merged: DataFrame, long_tags: DataFrame) -> DataFrame:
     return merged.join(tags, ["gid", "lang"]).select("uid", "gid", "lang", "rate", "tag")
 
 
-def user_tag_scores(plays: DataFrame) -> DataFrame:
+def user_tag_sums(plays: DataFrame) -> DataFrame:
+    """(uid, tag, times, sum_x): plays and summed milli-ratings, the input of scores and top tags."""
+    return plays.groupBy("uid", "tag").agg(F.count(F.lit(1)).alias("times"), F.sum(F.round(F.col("rate") * 1000).cast("bigint")).alias("sum_x"))
+
+
+def user_tag_scores(sums: DataFrame) -> DataFrame:
     """(uid, tag, times, score): score = mean rate, rounded half-even to 3 decimals,
     computed exactly from milli-ratings."""
-    g = plays.groupBy("uid", "tag").agg(F.count(F.lit(1)).alias("times"),
-                                        F.sum(F.round(F.col("rate") * 1000).cast("bigint")).alias("_sx"))
-    return g.select("uid", "tag", "times",
-                    (round_half_even_ratio("_sx", "times") / F.lit(1000.0)).alias("score"))
+    return sums.select("uid", "tag", "times", (round_half_even_ratio("sum_x", "times") / F.lit(1000.0)).alias("score"))
 
 
-def user_top_tags(plays: DataFrame, n: int) -> DataFrame:
-    times = plays.groupBy("uid", "tag").agg(F.count(F.lit(1)).alias("times"))
-    top = top_n(times, "uid", [F.col("times").desc(), F.col("tag")], n, "rank")
+def user_top_tags(sums: DataFrame, n: int) -> DataFrame:
+    top = top_n(sums.select("uid", "tag", "times"), "uid", [F.col("times").desc(), F.col("tag")], n, "rank")
     return top.select("uid", "tag", "times", F.col("rank").cast("int").alias("rank"))
 
 

@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, DEFAULT_RUN_DATE, HEARTBEAT, Params, as_date
+from ..config import DEFAULT, DEFAULT_RUN_DATE, HEARTBEAT, MINI, Params, as_date
 from ..functions.columns import day_start_micros, game_type, md5_prefix_value, utc_day
 from ..operators.indexing import dense_index
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 from ..sources import action_keys as ak
 from ..sources.actions import distinct_events, in_days, plays, valid_actions
 from ..sources.catalogue import mini_games, web_games
@@ -158,11 +158,31 @@ def new_games(actions: DataFrame, catalogue: DataFrame, order_cols=("ts", "event
     return g.select("gid", game_type("_gt").alias("gt"))
 
 
-def catalogue_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalogue with newly logged games added; existing rows unchanged, one
-    row per (gid, gt) even where the catalogue file repeats a row."""
+def catalogue_upsert(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The catalogue with newly logged games added, written to ``path`` (a new folder by
+    default); existing rows unchanged, one row per (gid, gt) even where the catalogue
+    file repeats a row."""
+    path = path or scratch_path(spark, "game-catalogue")
     cat = read_table(spark, folder, "game_catalogue").select("gid", "gt")
-    return cat.distinct().unionByName(new_games(_actions(spark, folder), cat))
+    cat.distinct().unionByName(new_games(_actions(spark, folder), cat)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def catalogue_growth_per_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """When each game was first seen in the log, with its type and its players on that day.
+    The number of new games per day and type is saved under ``root``."""
+    rows = _actions(spark, folder).select("gid", "uid", "ts", utc_day("ts").alias("day"))
+    players = rows.groupBy("gid", "day").agg(F.count_distinct("uid").alias("first_players"))
+    first = players.groupBy("gid").agg(F.min(F.struct("day", "first_players")).alias("first"))
+    types = catalogue_upsert(spark, folder).groupBy("gid").agg(F.coalesce(F.max(F.when(F.col("gt") == MINI, F.col("gt"))), F.min("gt")).alias("gt"))
+    known = read_table(spark, folder, "game_catalogue").select("gid", F.lit(True).alias("known")).distinct()
+    out = first.join(types, "gid").join(known, "gid", "left").select(
+        "first.day", "gid", "gt", F.coalesce("known", F.lit(False)).alias("in_catalogue"), "first.first_players")
+    root = root or scratch_path(spark, "catalogue-growth")
+    out.write.mode("overwrite").parquet(f"{root}/games")
+    games = spark.read.parquet(f"{root}/games")
+    games.groupBy("day", "gt").agg(F.count(F.lit(1)).alias("games")).write.mode("overwrite").parquet(f"{root}/per_day")
+    return games
 
 
 # ---------------------------------------------------------------- merged ratings
@@ -276,10 +296,14 @@ def game_recommendation_frequency(spark: SparkSession, folder: str, kinds=KINDS)
     return dense_rank_desc(g, "times").select("gid", "times", "lists", "rank")
 
 
-def publish_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and an order-free fingerprint per list kind."""
+def publish_fingerprint(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, root: str | None = None) -> DataFrame:
+    """Publish the lists: a dated snapshot of each kind, and beside it rows and an order-free
+    content fingerprint per kind, under ``root`` (a new folder by default)."""
+    day = f"{root or scratch_path(spark, 'published')}/{as_date(run_date):%Y%m%d}"
     lists = read_table(spark, folder, "published_lists")
-    return fingerprint(lists, "kind", "id", "recs")
+    lists.write.mode("overwrite").partitionBy("kind").parquet(f"{day}/lists")
+    fingerprint(spark.read.schema(lists.schema).parquet(f"{day}/lists"), "kind", "id", "recs").write.mode("overwrite").parquet(f"{day}/fingerprint")
+    return spark.read.parquet(f"{day}/fingerprint")
 
 
 def fingerprint(df: DataFrame, key: str, id_col: str, body: str) -> DataFrame:
@@ -374,6 +398,13 @@ CATALOGUE_UPSERT_SQL = """WITH n AS (
   WHERE gid NOT IN (SELECT gid FROM game_catalogue) GROUP BY gid)
 SELECT DISTINCT gid, gt FROM game_catalogue UNION ALL SELECT gid, coalesce(substr(gt0, 1, 1), 'm') FROM n"""
 
+# The day each game was first seen, with its type and players.
+CATALOGUE_GROWTH_PER_DAY_SQL = f"""WITH c AS ({CATALOGUE_UPSERT_SQL}),
+t AS (SELECT gid, CASE WHEN bool_or(gt = 'm') THEN 'm' ELSE min(gt) END AS gt FROM c GROUP BY gid),
+f AS (SELECT gid, CAST(min(ts) AS DATE) AS day FROM user_actions GROUP BY gid)
+SELECT f.day, f.gid, t.gt, f.gid IN (SELECT gid FROM game_catalogue) AS in_catalogue, count(DISTINCT a.uid) AS first_players
+FROM f JOIN t ON t.gid = f.gid JOIN user_actions a ON a.gid = f.gid AND CAST(a.ts AS DATE) = f.day GROUP BY ALL"""
+
 _MERGED = f"m AS ({MERGED_RATINGS_SQL})"
 
 RATINGS_PER_USER_SQL = f"WITH {_MERGED} SELECT uid, count(*) AS ratings, count(DISTINCT gid) AS games FROM m GROUP BY uid"

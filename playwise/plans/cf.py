@@ -18,6 +18,7 @@ from ..operators.indexing import dense_index
 from ..operators.lists import to_json_lists
 from ..operators.predict import predict, prune_prefs
 from ..operators.topn import top_n
+from ..session import scratch_path
 from ..sources.catalogue import mini_games
 from ..sources.published import list_elements
 from ..sources.tables import read_table
@@ -66,8 +67,9 @@ def similar_list(pearson: DataFrame, minis: DataFrame, params: Params = DEFAULT)
 # ---------------------------------------------------------------- queries
 
 def dense_id_dictionary(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
-                        params: Params = DEFAULT) -> DataFrame:
-    """Dense 1-based ids of users and games in ascending id order, with rows per id."""
+                        params: Params = DEFAULT, root: str | None = None) -> DataFrame:
+    """Dense 1-based ids of users and games in ascending id order, with rows per id. The
+    dictionaries and their sizes are saved under ``root`` (a new folder by default)."""
     merged = merged_ratings(spark, folder, run_date, params)
     parts = []
     for kind, c in (("user", "uid"), ("game", "gid")):
@@ -75,7 +77,11 @@ def dense_id_dictionary(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_D
         numbered = dense_index(counts, "id", "idx")
         parts.append(numbered.select(F.lit(kind).alias("kind"), "id", F.col("idx").cast("int").alias("idx"),
                                      "n_ratings"))
-    return parts[0].unionByName(parts[1])
+    root = root or scratch_path(spark, "dictionaries")
+    parts[0].unionByName(parts[1]).write.mode("overwrite").parquet(f"{root}/ids")
+    ids = spark.read.parquet(f"{root}/ids")
+    ids.groupBy("kind").agg(F.count(F.lit(1)).alias("size")).write.mode("overwrite").parquet(f"{root}/sizes")
+    return ids
 
 
 def cf_preferences(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from ..operators import similarity as sim
 from ..operators import tags as T
 from ..operators.predict import predict, prune_prefs
 from ..operators.topn import top_n
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 from ..sources.catalogue import mini_games
 from ..sources.tables import read_table
 from .ratings import MERGED_RATINGS_SQL, merged_ratings
@@ -46,14 +46,37 @@ def game_play_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
     return game_play_tags_of(merged_ratings(spark, folder, run_date, params), spark, folder)
 
 
-def user_tag_scores(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
-    """Mean rating per user and tag."""
-    return T.user_tag_scores(game_play_tags(spark, folder, run_date, params))
+def user_tag_sums(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
+    return T.user_tag_sums(game_play_tags(spark, folder, run_date, params))
+
+
+def write_user_tags(plays: DataFrame, root: str, params: Params = DEFAULT) -> dict[str, DataFrame]:
+    """Three tables under ``root`` from one pass over ``plays``: ``triples`` (uid, tag, gid,
+    rate), and from their sums per user and tag ``scores`` and ``top_tags``."""
+    spark = plays.sparkSession
+    out = {}
+
+    def save(name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+        out[name] = spark.read.parquet(f"{root}/{name}")
+    save("triples", plays.select("uid", "tag", "gid", "rate"))
+    save("sums", T.user_tag_sums(out["triples"]))
+    save("scores", T.user_tag_scores(out["sums"]))
+    save("top_tags", T.user_top_tags(out["sums"], params.user_top_tags))
+    return out
+
+
+def user_tag_scores(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT,
+                    root: str | None = None) -> DataFrame:
+    """Mean rating per user and tag; saved with the triples and top tags under ``root`` (a
+    new folder by default)."""
+    plays = game_play_tags(spark, folder, run_date, params)
+    return write_user_tags(plays, root or scratch_path(spark, "user-tags"), params)["scores"]
 
 
 def user_top_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Each user's most played tags."""
-    return T.user_top_tags(game_play_tags(spark, folder, run_date, params), params.user_top_tags)
+    return T.user_top_tags(user_tag_sums(spark, folder, run_date, params), params.user_top_tags)
 
 
 def tag_game_plays(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
@@ -91,8 +114,9 @@ def tag_similarities(scores: DataFrame) -> DataFrame:
     return sim.similarity(sim.pair_stats(T.tag_prefs(scores)), "pearson")
 
 
-def similar_tags_of(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    both = sim.mirror(tag_similarities(scores)).select(F.col("item").alias("tag"), F.col("other").alias("similar"),
+def similar_tags_of(scores: DataFrame, params: Params = DEFAULT, sims: DataFrame | None = None) -> DataFrame:
+    """``sims`` are the tag similarities, if they are at hand."""
+    both = sim.mirror(tag_similarities(scores) if sims is None else sims).select(F.col("item").alias("tag"), F.col("other").alias("similar"),
                                                        r3("sim").alias("sim"))
     both = both.filter(F.col("sim") > F.lit(params.similar_threshold))
     top = top_n(both, "tag", [F.col("sim").desc(), F.col("similar")], params.similar_tags, "rank")
@@ -101,15 +125,16 @@ def similar_tags_of(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
 
 def similar_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT) -> DataFrame:
     """Per tag its most similar tags above the threshold."""
-    return similar_tags_of(user_tag_scores(spark, folder, run_date, params), params)
+    return similar_tags_of(T.user_tag_scores(user_tag_sums(spark, folder, run_date, params)), params)
 
 
-def tag_cf_of(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def tag_cf_of(scores: DataFrame, params: Params = DEFAULT, sims: DataFrame | None = None) -> DataFrame:
     """Top predicted new tags per user. The tag prefs feed the item sums, the pair
-    join, the pruning and the prediction, so they are checkpointed once."""
+    join, the pruning and the prediction, so they are checkpointed once. ``sims`` are
+    the tag similarities, if they are at hand."""
     checkpoint_root(scores.sparkSession)
     prefs = T.tag_prefs(scores).checkpoint()
-    sims = sim.mirror(sim.similarity(sim.pair_stats(prefs), "pearson"))
+    sims = sim.mirror(sim.similarity(sim.pair_stats(prefs), "pearson") if sims is None else sims)
     kept = prune_prefs(prefs, params.max_prefs_per_user)
     pred = predict(kept, sims, prefs, None, params.min_points)
     top = top_n(pred, "uid", [F.col("score").desc(), F.col("gid")], params.tag_recommendations, "rank")
@@ -119,7 +144,7 @@ def tag_cf_of(scores: DataFrame, params: Params = DEFAULT) -> DataFrame:
 def tag_cf_recommendations(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
                            params: Params = DEFAULT) -> DataFrame:
     """Each user's best predicted new tags, by item-based CF over tag scores."""
-    return tag_cf_of(user_tag_scores(spark, folder, run_date, params), params)
+    return tag_cf_of(T.user_tag_scores(user_tag_sums(spark, folder, run_date, params)), params)
 
 
 def tag_recommendation_counts(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE,
@@ -142,7 +167,7 @@ def expanded_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, p
     """Each played game-language tag set grown by the similar tags of its tags."""
     merged = merged_ratings(spark, folder, run_date, params)
     long = load_game_tags(spark, folder)
-    similar = similar_tags_of(T.user_tag_scores(T.play_tags(merged, long)), params)
+    similar = similar_tags_of(T.user_tag_scores(T.user_tag_sums(T.play_tags(merged, long))), params)
     return expanded_tags_of(merged, long, similar)
 
 
