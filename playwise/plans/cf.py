@@ -275,7 +275,7 @@ def hashed_id_index(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_STATS = f"""
+PAIR_STATS_CTES = f"""
 p AS ({PREFS_SQL}),
 st AS (SELECT gid, count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM p GROUP BY gid),
 pr AS (SELECT a.gid AS item_a, b.gid AS item_b, count(*) AS c, sum(a.x * b.x) AS d,
@@ -313,12 +313,12 @@ _MEASURE_SQL = {
 }
 
 # Exact pair sums of all co-rated item pairs.
-ITEM_PAIR_STATS_SQL = f"WITH {_STATS} SELECT * FROM ps"
+ITEM_PAIRPAIR_STATS_CTES_SQL = f"WITH {PAIR_STATS_CTES} SELECT * FROM ps"
 
 
 def _sim_sql(name: str) -> str:
     where = " WHERE sim IS NOT NULL" if name == "pearson" else ""
-    return (f"WITH {_STATS} SELECT * FROM (SELECT item_a, item_b, {_MEASURE_SQL[name]} AS sim "
+    return (f"WITH {PAIR_STATS_CTES} SELECT * FROM (SELECT item_a, item_b, {_MEASURE_SQL[name]} AS sim "
             f"FROM ps, nu){where}")
 
 
@@ -331,11 +331,11 @@ ITEM_SIMILARITY_EUCLIDEAN_SQL = _sim_sql("euclidean")
 ITEM_SIMILARITY_LOGLIKELIHOOD_SQL = _sim_sql("loglikelihood")
 
 # All seven measures side by side.
-ITEM_SIMILARITY_ALL_MEASURES_SQL = (f"WITH {_STATS} SELECT item_a, item_b, "
+ITEM_SIMILARITY_ALL_MEASURES_SQL = (f"WITH {PAIR_STATS_CTES} SELECT item_a, item_b, "
                                     + ", ".join(f"{e} AS {m}" for m, e in _MEASURE_SQL.items())
                                     + " FROM ps, nu")
 
-_SIMS = f"""{_STATS},
+SIMS_CTES = f"""{PAIR_STATS_CTES},
 pe AS (SELECT * FROM (SELECT item_a, item_b, {_PEARSON_EXPR} AS sim FROM ps) WHERE sim IS NOT NULL),
 sims AS (SELECT item_a AS item, item_b AS other, sim FROM pe UNION ALL SELECT item_b, item_a, sim FROM pe),
 minis AS (SELECT DISTINCT gid FROM game_catalogue WHERE gt = 'm'),
@@ -353,7 +353,7 @@ pred AS (
 """
 
 # The 100 nearest neighbours of each item by Pearson similarity.
-TOP_SIMILAR_ITEMS_SQL = f"""WITH {_SIMS}
+TOP_SIMILAR_ITEMS_SQL = f"""WITH {SIMS_CTES}
 SELECT item, neighbour, sim, rank FROM (
   SELECT item, other AS neighbour, sim,
          CAST(row_number() OVER (PARTITION BY item ORDER BY sim DESC, other) AS INT) AS rank FROM sims)
@@ -361,7 +361,7 @@ WHERE rank <= 100
 """
 
 # Similar-games JSON list per game.
-SIMILAR_GAMES_LIST_SQL = f"""WITH {_SIMS},
+SIMILAR_GAMES_LIST_SQL = f"""WITH {SIMS_CTES},
 r AS (SELECT item AS gid, other AS target, round_even(sim, 3) AS sim FROM sims),
 k AS (SELECT *, row_number() OVER (PARTITION BY gid ORDER BY sim DESC, target) AS rn
       FROM r WHERE sim > 0.10 AND target IN (SELECT gid FROM minis))
@@ -376,10 +376,10 @@ SELECT uid, gid, x, CAST(rk AS INT) AS rank FROM (
 """
 
 # Predicted ratings of unrated candidate games.
-CF_PREDICTED_RATINGS_SQL = f"WITH {_SIMS} SELECT uid, gid, score, points FROM pred"
+CF_PREDICTED_RATINGS_SQL = f"WITH {SIMS_CTES} SELECT uid, gid, score, points FROM pred"
 
 # Boolean-data scores from Tanimoto similarities.
-CF_BOOLEAN_SCORES_SQL = f"""WITH {_STATS},
+CF_BOOLEAN_SCORES_SQL = f"""WITH {PAIR_STATS_CTES},
 ta AS (SELECT item_a, item_b, c::DOUBLE / (n_a + n_b - c) AS sim FROM ps),
 sims AS (SELECT item_a AS item, item_b AS other, sim FROM ta UNION ALL SELECT item_b, item_a, sim FROM ta),
 cand AS (SELECT DISTINCT gid FROM game_catalogue WHERE gt = 'm' AND gid IN (SELECT gid FROM p))
@@ -391,14 +391,14 @@ GROUP BY k.uid, s.other HAVING count(*) >= 2
 """
 
 # Daily CF JSON list per user.
-CF_USER_RECOMMENDATIONS_SQL = f"""WITH {_SIMS},
+CF_USER_RECOMMENDATIONS_SQL = f"""WITH {SIMS_CTES},
 t AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, gid) AS rn FROM pred)
 SELECT uid, to_json(list(map([gid], [round_even(score, 3)]) ORDER BY rn))::VARCHAR AS recs, CAST(count(*) AS INT) AS n
 FROM t WHERE rn <= 30 GROUP BY uid
 """
 
 # Places among the predictions that one pref may support, and among those that need two.
-CF_RECOMMENDATIONS_MIN_POINTS_ONE_SQL = f"""WITH {_SIMS.replace("HAVING count(*) >= 2 AND", "HAVING")},
+CF_RECOMMENDATIONS_MIN_POINTS_ONE_SQL = f"""WITH {SIMS_CTES.replace("HAVING count(*) >= 2 AND", "HAVING")},
 s AS (SELECT uid, gid, round_even(score, 6) AS score, points FROM pred),
 r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, gid) AS one,
              CASE WHEN points >= 2 THEN row_number() OVER (PARTITION BY uid, points >= 2 ORDER BY score DESC, gid) END AS two FROM s)
@@ -420,7 +420,7 @@ FROM m LEFT JOIN c USING (min_prefs) LEFT JOIN g USING (min_prefs)
 """
 
 # The three rated games that speak most for each listed game.
-RECOMMENDATION_REASONS_SQL = f"""WITH {_SIMS},
+RECOMMENDATION_REASONS_SQL = f"""WITH {SIMS_CTES},
 t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, gid) AS rn FROM pred) WHERE rn <= 30),
 w AS (SELECT t.uid, t.gid, k.gid AS because,
              round_even(s.sim * k.x / 1000 / sum(abs(s.sim)) OVER (PARTITION BY t.uid, t.gid), 6) AS weight
@@ -452,7 +452,7 @@ FROM p JOIN d u ON u.kind = 'user' AND u.id = p.uid JOIN d g ON g.kind = 'game'
 """
 
 # CF recommendations for owners of CF lists, mini games only, minus tag-list games.
-CF_RECOMMENDATIONS_RESTRICTED_SQL = f"""WITH {_SIMS},
+CF_RECOMMENDATIONS_RESTRICTED_SQL = f"""WITH {SIMS_CTES},
 users AS (SELECT DISTINCT id AS uid FROM published_lists WHERE kind = 'user_cf'),
 tl AS (SELECT id, try_cast(recs AS JSON) AS js FROM published_lists WHERE kind = 'user_tag'),
 ex AS (SELECT DISTINCT id AS uid, map_keys(e)[1] AS gid

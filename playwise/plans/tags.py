@@ -15,7 +15,8 @@ from ..operators.topn import top_n
 from ..session import checkpoint_root, scratch_path
 from ..sources.catalogue import mini_games
 from ..sources.tables import read_table
-from .ratings import MERGED_RATINGS_SQL, merged_ratings
+from .cf import SIMS_CTES
+from .ratings import MERGED_RATINGS_SQL, cf_prefs, merged_ratings
 
 
 def load_game_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,6 +174,31 @@ def expanded_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, p
 
 # ---------------------------------------------------------------- reference SQL
 
+def suggested_game_tags(spark: SparkSession, folder: str, run_date=DEFAULT_RUN_DATE, params: Params = DEFAULT,
+                        root: str | None = None) -> DataFrame:
+    """Tags for rated games from the similar games that have tags. A tag weighs the share of
+    the neighbours' similarity that carries it, summed in exact thousandths. ``known`` tells
+    whether the game itself has the tag (null if it has none); the share of known ones
+    among suggestions for tagged games is saved under ``root``."""
+    prefs = cf_prefs(spark, folder, run_date, params)
+    own = load_game_tags(spark, folder).select("gid", "tag").distinct()
+    tagged = own.select("gid").distinct()
+    near = sim.mirror(sim.similarity(sim.pair_stats(prefs), "pearson")).select(
+        F.col("item").alias("game"), F.col("other").alias("gid"), F.round(r3("sim") * 1000).cast("bigint").alias("s"))
+    near = near.filter(F.col("s") > int(params.similar_threshold * 1000)).join(tagged, "gid", "left_semi").checkpoint()
+    total = near.groupBy("game").agg(F.sum("s").alias("total"))
+    carried = near.join(own, "gid").groupBy("game", "tag").agg(F.sum("s").alias("s"))
+    top = top_n(carried, "game", [F.col("s").desc(), F.col("tag")], params.similar_tags, "rank").join(total, "game")
+    has = own.select(F.col("gid").alias("game"), "tag", F.lit(True).alias("has"))
+    out = top.join(has, ["game", "tag"], "left").join(tagged.select(F.col("gid").alias("game"), F.lit(False).alias("other")), "game", "left")
+    root = root or scratch_path(spark, "suggested-tags")
+    out.select(F.col("game").alias("gid"), "tag", (F.col("s") / F.col("total")).alias("weight"), F.col("rank").cast("int").alias("rank"),
+               F.coalesce("has", "other").alias("known")).write.mode("overwrite").parquet(f"{root}/tags")
+    suggested = spark.read.parquet(f"{root}/tags")
+    suggested.agg(F.avg(F.col("known").cast("int")).alias("share_known")).write.mode("overwrite").parquet(f"{root}/share_known")
+    return suggested
+
+
 _LANG_CASE = "CASE " + " ".join(f"WHEN lang = '{c}' THEN {i}" for i, c in enumerate(LANGS)) + f" ELSE {len(LANGS)} END"
 
 # Tag file in long form.
@@ -299,3 +325,16 @@ pl AS (SELECT gid, lang, list(tag ORDER BY pos) AS tags FROM lt GROUP BY gid, la
 mp AS (SELECT gid, map_from_entries(list({{'k': lang, 'v': tags}})) AS tags FROM pl GROUP BY gid)
 SELECT g.gid, g.gt, coalesce(mp.tags, MAP {{}}) AS tags FROM g LEFT JOIN mp ON mp.gid = g.gid
 """
+
+# Tags of similar games, by the share of similarity that carries them.
+SUGGESTED_GAME_TAGS_SQL = f"""WITH {SIMS_CTES},
+own AS (SELECT DISTINCT gid, tag FROM ({LOAD_GAME_TAGS_SQL})),
+n AS (SELECT item, other, CAST(round(round_even(sim, 3) * 1000) AS BIGINT) AS s FROM sims
+      WHERE round_even(sim, 3) > 0.10 AND other IN (SELECT gid FROM own)),
+t AS (SELECT item, sum(s) AS total FROM n GROUP BY item),
+w AS (SELECT item, tag, sum(s) AS s FROM n JOIN own ON own.gid = n.other GROUP BY item, tag),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY item ORDER BY s DESC, tag) AS INT) AS rank FROM w)
+SELECT item AS gid, tag, CAST(s AS DOUBLE) / CAST(total AS DOUBLE) AS weight, rank,
+       CASE WHEN item IN (SELECT gid FROM own) THEN (item, tag) IN (SELECT (gid, tag) FROM own) END AS known
+FROM r JOIN t USING (item) WHERE rank <= 5
+"""
