@@ -313,7 +313,7 @@ _MEASURE_SQL = {
 }
 
 # Exact pair sums of all co-rated item pairs.
-ITEM_PAIRPAIR_STATS_CTES_SQL = f"WITH {PAIR_STATS_CTES} SELECT * FROM ps"
+ITEM_PAIR_STATS_SQL = f"WITH {PAIR_STATS_CTES} SELECT * FROM ps"
 
 
 def _sim_sql(name: str) -> str:
