@@ -14,7 +14,8 @@ bucket and are compared exactly. Linked texts form classes.
 * Texts whose buckets still hold several classes are then settled exactly. Two similar
   texts share one of their rarest shingles, so every two texts of different classes that
   do are compared, unless their sizes rule it out. A passage that many texts share is not
-  among the rarest shingles and brings no pairs.
+  among the rarest shingles and brings no pairs. Two texts meet at the first shingles
+  they have in common, not at each one.
 * Document frequencies are counted over the whole corpus in BUCKETS hashed counters,
   a table that stays small however large the corpus is.
 """
@@ -41,6 +42,8 @@ BUCKETS = 1 << 16
 # near-copies makes its own shingles frequent and must still reach the threshold.
 LEAST_WEIGHT = 0.75
 LEADER_ROUNDS = 3
+# Shingles before a rare one that travel with it, to tell a pair that has met already.
+BEFORE = 6
 # Bounds on similarities are this much looser, for rounding.
 SLACK = 1 - 1e-6
 BASE = 0x9E3779B97F4A7C15
@@ -186,7 +189,7 @@ def similar(pairs: DataFrame, weights: Weights) -> DataFrame:
 def rare_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
     """The rarest shingles of the ``texts`` (key, text, label): shingle, key, label, the
     number and weight of all shingles of the text (n, weight), and of those that are no
-    rarer than this one (n_left, weight_left).
+    rarer than this one (n_left, weight_left), and up to BEFORE next rarer ones (before).
 
     All texts rank shingles alike, by how many of ``texts`` have them. What two texts have
     in common is no rarer than their first common shingle, so that one has at least
@@ -197,7 +200,7 @@ def rare_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in slices(batches):
-            rows, sizes = [], []
+            rows, sizes, earlier, n_earlier = [], [], [], [0]
             for text in batch.column("text").to_pylist():
                 shingles, counts = shingler.shingles(text)
                 order = np.lexsort((shingles, frequencies[(shingles % np.uint64(BUCKETS)).astype(np.int64)]))
@@ -207,13 +210,17 @@ def rare_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
                 sizes.append(int(first.sum()))
                 rows.append((shingles[order][first].view(np.int64), np.full(sizes[-1], len(order)), n_left[first],
                              np.full(sizes[-1], weight_left[0]), weight_left[first]))
+                place = np.arange(sizes[-1])[:, None] - np.arange(1, BEFORE + 1)
+                earlier.append(rows[-1][0][place[place >= 0]])
+                n_earlier.extend((place >= 0).sum(axis=1))
             owner = pa.array(np.repeat(np.arange(len(sizes)), sizes))
             shingle, *numbers = (np.concatenate(column) for column in zip(*rows))
+            before = pa.ListArray.from_arrays(pa.array(np.cumsum(n_earlier), pa.int32()), pa.array(np.concatenate(earlier)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingle), batch.column("key").take(owner), batch.column("label").take(owner), *map(pa.array, numbers)],
-                ["shingle", "key", "label", "n", "n_left", "weight", "weight_left"])
+                [pa.array(shingle), batch.column("key").take(owner), batch.column("label").take(owner), *map(pa.array, numbers), before],
+                ["shingle", "key", "label", "n", "n_left", "weight", "weight_left", "before"])
     return texts.select("key", "text", "label").mapInArrow(
-        rarest, "shingle long, key binary, label binary, n long, n_left long, weight double, weight_left double")
+        rarest, "shingle long, key binary, label binary, n long, n_left long, weight double, weight_left double, before array<bigint>")
 
 
 def unsettled_pairs(texts: DataFrame, weights: Weights) -> DataFrame:
@@ -221,21 +228,31 @@ def unsettled_pairs(texts: DataFrame, weights: Weights) -> DataFrame:
     similar. Texts of the most frequent label of a shingle are not paired among each other,
     so a large class costs only as much as there are texts beside it."""
     rare = saved(rare_shingles(texts, weights), "near-rare")
-    labels = rare.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"))
-    most = labels.groupBy("shingle").agg(F.max(F.struct("texts", "label")).getField("label").alias("most"), F.count(F.lit(1)).alias("labels"))
-    # A shingle whose texts are all in one class has nothing left to find.
-    open_shingles = most.filter("labels > 1").drop("labels")
+    ones = F.count(F.lit(1))
+    holders = {"holders": F.xxhash64("key"), "holders_too": F.xxhash64(F.lit(1), "key")}
+    labels = rare.groupBy("shingle", "label").agg(
+        ones.alias("texts"), F.sum("n_left").alias("left"), *[F.bit_xor(h).alias(name) for name, h in holders.items()])
+    shingles = labels.groupBy("shingle").agg(
+        F.max(F.struct("texts", "label")).getField("label").alias("most"), ones.alias("labels"), F.sum("texts").alias("texts"),
+        F.sum("left").alias("left"), *[F.bit_xor(name).alias(name) for name in holders])
+    # A shingle whose texts are all in one class has nothing left to find. Of the shingles
+    # that the same texts hold, such as those of one passage, the rarest brings every pair.
+    open_shingles = shingles.filter("labels > 1").groupBy("texts", *holders).agg(
+        F.max(F.struct("left", "shingle", "most")).alias("rarest")).select("rarest.shingle", "rarest.most")
     # The smaller of two similar texts has at least this share left: early in one text, a
     # shingle meets all others, late in it only those that have it early.
     share = SLACK * SIMILARITY / (1 + SIMILARITY)
     early = F.expr(f"n_left >= {2 * share} * n or weight_left >= {2 * share} * weight")
     held = saved(rare.join(open_shingles, "shingle").withColumn("early", early), "near-rare")
+    values = ["key", "label", "n", "n_left", "weight", "weight_left", "before"]
     one = held.filter("label <> most").select(
-        F.struct("shingle", "early").alias("meeting"), *[F.col(c).alias(f"{c}_one") for c in ("key", "label", "n", "n_left", "weight", "weight_left")])
+        F.struct("shingle", "early").alias("meeting"), *[F.col(c).alias(f"{c}_one") for c in values])
     two = held.withColumn("meets", F.explode(F.expr("if(early, array(true, false), array(true))"))).select(
-        F.struct("shingle", F.col("meets").alias("early")).alias("meeting"), "key", "label", "most", "n", "n_left", "weight", "weight_left")
+        F.struct("shingle", F.col("meets").alias("early")).alias("meeting"), *values)
     alike = " or ".join(f"least({x}_left_one, {x}_left) >= {share} * ({x}_one + {x})" for x in ("n", "weight"))
-    met = fan_out_join(one, two, "meeting", "key_one").filter(f"label_one <> label and ({alike})")
+    # Two texts with a common shingle just before this one have met there.
+    met = fan_out_join(one, two, "meeting", "key_one").filter(
+        f"label_one <> label and ({alike}) and not arrays_overlap(before_one, before)")
     return met.select(F.least("key_one", "key").alias("a"), F.greatest("key_one", "key").alias("b")).distinct()
 
 
