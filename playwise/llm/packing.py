@@ -31,8 +31,6 @@ CAPACITY = 2048
 END = 0
 # Fillings the search tries before it keeps the best solution it has.
 MAX_FILLINGS = 30_000
-# Pieces of one length that are numbered in one group.
-NUMBERED_TOGETHER = 1000
 
 
 class LengthStock:
@@ -231,10 +229,11 @@ class Places:
 
 def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document of ``docs`` (doc_id, text) and ``end``, in pieces of at
-    most ``capacity``: row (unique), doc_id, piece, start, length, ids (little-endian
-    unsigned 32-bit integers). A null text is empty and still has its end id."""
+    most ``capacity``: task and place (how many pieces of this length the task gave before),
+    doc_id, piece, start, length, ids (little-endian unsigned 32-bit integers). A null text
+    is empty and still has its end id."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = text_encoder(tokenizer), TaskContext.get().partitionId() << 40
+        encoder, task, given = text_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 out = []
@@ -242,53 +241,44 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, capacity: int
                 for doc_id, ids in zip(some.column(0).to_pylist(), encoder.ids(some.column(1).to_pylist(), end)):
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
-                        out.append((row, doc_id, piece, at // 4, len(part) // 4, part))
-                        row += 1
+                        length = len(part) // 4
+                        out.append((task, given[length], doc_id, piece, at // 4, length, part))
+                        given[length] += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 2 + [pa.int32()] + [pa.int64()] * 2 + [pa.binary()])],
-                    ["row", "doc_id", "piece", "start", "length", "ids"])
+                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2 + [pa.binary()])],
+                    ["task", "place", "doc_id", "piece", "start", "length", "ids"])
     return docs.select("doc_id", whole().alias("text")).mapInArrow(
-        pieces, "row long, doc_id long, piece int, start long, length long, ids binary")
-
-
-def numbered(pieces: DataFrame, lengths: DataFrame) -> DataFrame:
-    """``pieces`` (row, length) with ``number``, counting the pieces of each length from 0.
-
-    A frequent length is numbered in groups of about NUMBERED_TOGETHER pieces, whose
-    first numbers come from the sizes of the groups before them."""
-    groups = F.ceil(F.col("count") / NUMBERED_TOGETHER)
-    # One row per length, at most CAPACITY rows.
-    split = pieces.join(F.broadcast(lengths), "length").withColumn("group", F.pmod(F.xxhash64("row"), groups)).drop("count")
-    sizes = split.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n"))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
-    first = sizes.select("length", "group", F.coalesce(before, F.lit(0)).alias("first"))
-    place = F.row_number().over(Window.partitionBy("length", "group").orderBy("row")) - 1
-    return split.withColumn("place", place).join(first, ["length", "group"]).withColumn(
-        "number", F.col("first") + F.col("place")).drop("group", "place", "first")
+        pieces, "task long, place long, doc_id long, piece int, start long, length long, ids binary")
 
 
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``pieces`` (row, length and any other columns) with sequence_id and offset: no
+    """``pieces`` (task, place, length and any other columns) with sequence_id and offset: no
     sequence exceeds ``capacity`` and its pieces lie side by side from offset 0. The
-    pieces should be a saved table, since they are read several times."""
-    lengths = saved(pieces.groupBy("length").agg(F.count(F.lit(1)).alias("count")), "packing-lengths")
+    pieces should be a saved table, since they are read several times.
+
+    A piece's number among all of its length is its place in its task after those of the
+    tasks before. The first numbers are a table of one row per task and length, which Spark
+    broadcasts while it is small, so that the pieces themselves are not shuffled."""
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    first = saved(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("count")).withColumn(
+        "first", F.coalesce(before, F.lit(0))), "packing-lengths")
     # At most ``capacity`` rows reach the driver.
-    places = Places(complete_bins({r["length"]: r["count"] for r in lengths.collect()}, capacity))
+    lengths = first.groupBy("length").agg(F.sum("count").alias("count")).collect()
+    places = Places(complete_bins({r["length"]: r["count"] for r in lengths}, capacity))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
         sequence, offset = places.find(length.to_numpy(np.int64), number.to_numpy(np.int64))
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    found = numbered(pieces, lengths).withColumn("_at", place("length", "number"))
+    found = pieces.join(first.drop("count"), ["length", "task"]).withColumn("_at", place("length", F.col("first") + F.col("place")))
     return found.select(*pieces.columns, "_at.sequence_id", "_at.offset")
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The training sequences themselves: sequence_id, ids (concatenated pieces) and
     pieces (offset, length, doc_id, piece) in order."""
-    pieces = saved(token_pieces(docs, tokenizer), "packing-pieces")
-    placed = packed(pieces.drop("ids")).join(pieces.select("row", "ids"), "row")
+    placed = packed(saved(token_pieces(docs, tokenizer), "packing-pieces"))
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     joined = placed.groupBy("sequence_id").agg(parts.alias("parts"))
     return joined.select(
