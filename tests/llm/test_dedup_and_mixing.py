@@ -90,6 +90,30 @@ def test_a_shared_passage_hides_no_near_duplicate(spark):
     assert found == {i: i % 2000 for i in range(2100)}
 
 
+def test_open_texts_meet_every_similar_text(spark):
+    # Made-up families: each text changes some words of its family's, a third of the family is one class.
+    draw = random.Random(7)
+    words = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+    rows = []
+    for family in range(12):
+        base = words(150) + ["again"] * (family % 3)
+        for member in range(15):
+            text = list(base)
+            for place in draw.sample(range(150), draw.randrange(6)):
+                text[place] = words(1)[0]
+            key = bytes([family, member])
+            rows.append((key, " ".join(text), bytes([family, 0]) if member % 3 == 0 else key))
+    texts = spark.createDataFrame(rows, "key binary, text string, label binary")
+    weights = near_dedup.Weights(near_dedup.document_frequencies(texts), len(rows))
+    met = [(bytes(r.a), bytes(r.b)) for r in near_dedup.unsettled_pairs(texts, weights).collect()]
+    own = {key: shingles(text) for key, text, _ in rows}
+    label = {key: label for key, _, label in rows}
+    similar = {(a, b) for a, b in itertools.combinations(sorted(own), 2)
+               if label[a] != label[b] and len(own[a] & own[b]) >= 0.8 * len(own[a] | own[b])}
+    assert len(similar) > 200 and len(met) == len(set(met))
+    assert similar <= set(met) and all(label[a] != label[b] for a, b in met)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = {(r.doc_id, r.class_id) for r in near_dedup.near_duplicate_classes(odd).collect()}
     # "A b" and "a b" have the same words; null and empty texts are copies.
