@@ -286,7 +286,7 @@ def dense_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     all rows: the distinct values (few) are ranked, then joined back."""
     values = df.select(value).distinct()
     ranked = values.withColumn(name, F.dense_rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
-    return df.join(F.broadcast(ranked), value)
+    return df.join(ranked, value)
 
 
 def game_recommendation_frequency(spark: SparkSession, folder: str, kinds=KINDS) -> DataFrame:
