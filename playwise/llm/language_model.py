@@ -2,11 +2,17 @@
 
 The network sees the two words on either side of a position and predicts the word in
 between; the logarithms of these probabilities, summed over a text, score how much it
-reads like the corpus. The network predicts tokens, which are classes of words: the
-FREQUENT most frequent words of the whole corpus each have one, any other word has one of
-ENDINGS tokens by its ending. The probability of a word is that of its token times the
-word's share of the token in the corpus. Every word that occurs LEAST_COUNT times has a
-share of its own, so the vocabulary grows with the corpus.
+reads like the corpus. Words are predicted in two steps, so that thousands of them have an
+output of their own at little cost:
+
+* first the word's token: the FREQUENT most frequent words have one each, all others share
+  CLASSES tokens by their last two bytes;
+* then the word within its class, by weights of that class: its OWN most frequent words have
+  an output each, the others share SHARED outputs by a hash.
+
+Words that share an output are told apart by their counts in the whole corpus. Every word
+that makes up one in MOST_WORDS of the corpus (and occurs LEAST_COUNT times) is listed with
+its count, so the list grows with the corpus but can never exceed MOST_WORDS words.
 
 Training starts on a small sample in one task, then every partition trains a copy on
 all its documents, and the copies are averaged by the words they have seen.
@@ -20,106 +26,155 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import WORD, documents, saved, whole
 
-FREQUENT, ENDINGS = 192, 64
-TOKENS = FREQUENT + ENDINGS
-LEAST_COUNT = 5
+FREQUENT, CLASSES = 64, 64
+TOKENS = FREQUENT + CLASSES
+OWN, SHARED = 48, 16
+SLOTS = OWN + SHARED
+# Outputs: one per frequent word, then SLOTS per class.
+OUTPUTS = FREQUENT + CLASSES * SLOTS
+# The token of each output.
+TOKEN = np.concatenate([np.arange(FREQUENT), np.repeat(np.arange(FREQUENT, TOKENS), SLOTS)]).astype(np.int16)
+LEAST_COUNT, MOST_WORDS = 5, 1 << 20
 # The token beyond both ends of a text.
 EDGE = TOKENS
 AROUND = (-2, -1, 1, 2)
 HIDDEN = 32
-BATCH = 4096
+BATCH = 8192
 RATE = 0.05
 # Documents of the first training sample and how often it is read.
 WARM_UP_DOCUMENTS, WARM_UP_PASSES = 400, 3
-SHAPES = ((len(AROUND), TOKENS + 1, HIDDEN), (HIDDEN,), (HIDDEN, TOKENS), (TOKENS,))
+# Weights of the window, of the tokens, and of the words of each class; the last row of
+# the latter two is for a constant input.
+SHAPES = ((len(AROUND), TOKENS + 1, HIDDEN), (HIDDEN + 1, TOKENS), (CLASSES, HIDDEN + 1, SLOTS))
+# Weights are averaged in pieces of this size.
+PIECE = 4096
+
+
+def shared_place(word: bytes) -> int:
+    """Which of the CLASSES * SHARED shared outputs a word has: by its ending, then its hash."""
+    return zlib.crc32(word[-2:]) % CLASSES * SHARED + zlib.crc32(word) % SHARED
+
 
+SHARED_PLACE_SQL = f"crc32(substring(cast(word as binary), -2, 2)) % {CLASSES} * {SHARED} + crc32(cast(word as binary)) % {SHARED}"
+# The output of each shared place.
+SHARED_OUTPUT = FREQUENT + np.arange(CLASSES * SHARED) // SHARED * SLOTS + OWN + np.arange(CLASSES * SHARED) % SHARED
 
-def ending(word: str) -> int:
-    return zlib.crc32(word[-2:].encode("utf-8", "replace")) % ENDINGS
+
+def lowered() -> Column:
+    """The text in lower case as UTF-8, whose words ``bytes.split`` finds as WORD does."""
+    return F.lower(whole()).cast("binary").alias("text")
 
 
 class Vocabulary(dict):
-    """Word -> place in ``token`` and ``log_share`` (the logarithm of the word's share of its
-    token). Their last ENDINGS places are for words not in ``words``, by ending; such words
-    are added as they are met, up to a limit."""
+    """Word -> place in ``output`` and ``log_share`` (the logarithm of the word's share of its
+    output). The last places are for words not in ``words``, by ``shared_place``; such words
+    are added as they are met, up to a limit. ``counts`` has the words per output."""
 
-    def __init__(self, words: list[str], token: np.ndarray, log_share: np.ndarray):
+    def __init__(self, words: list[bytes], output: np.ndarray, log_share: np.ndarray, counts: np.ndarray):
         super().__init__((word, k) for k, word in enumerate(words))
-        self.words, self.token, self.log_share = words, token, log_share
+        self.words, self.output, self.log_share, self.counts = words, output, log_share, counts
 
     def __reduce__(self):
-        return type(self), (self.words, self.token, self.log_share)
+        return type(self), (self.words, self.output, self.log_share, self.counts)
 
-    def __missing__(self, word: str) -> int:
-        place = len(self.words) + ending(word)
+    def __missing__(self, word: bytes) -> int:
+        place = len(self.words) + shared_place(word)
         if len(self) < len(self.words) + 500_000:
             self[word] = place
         return place
 
-    def places(self, text: str | None) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, (text or "").lower().split()), np.int32)
-
-    def tokens(self, text: str | None) -> np.ndarray:
-        return self.token[self.places(text)]
+    def places(self, text: bytes) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, text.split()), np.int32)
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """(the tokens around each word, the word's own token) of texts one after another."""
-    gap = np.full(2, EDGE, np.int16)
+    """(the tokens around each word, the word's own output) for the outputs of texts one after another."""
+    gap = np.full(2, -1, np.int16)
     joined = np.concatenate([part for text in texts for part in (gap, text)] + [gap])
-    places = np.flatnonzero(joined != EDGE)
-    return np.stack([joined[places + k] for k in AROUND]), joined[places]
+    places = np.flatnonzero(joined >= 0)
+    tokens = np.where(joined >= 0, TOKEN[joined], EDGE)
+    return np.stack([tokens[places + k] for k in AROUND]), joined[places]
+
+
+def softmax(hidden: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(odds of every output, their sums) for each row of ``hidden``."""
+    odds = hidden @ weights
+    np.exp(np.clip(odds, -40, 40, out=odds), out=odds)
+    return odds, odds @ np.ones(odds.shape[1], np.float32)
+
+
+def probability(hidden: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    odds, sums = softmax(hidden, weights)
+    return odds[np.arange(len(odds)), wanted].astype(float) / sums
+
+
+def slopes(hidden: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes of the summed loss by ``weights`` and by ``hidden``."""
+    wrong, sums = softmax(hidden, weights)
+    wrong[np.arange(len(wrong)), wanted] -= sums
+    share = (1 / sums)[:, None]
+    return (hidden * share).T @ wrong, (wrong @ weights.T) * share
+
+
+def by_class(output: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(class, its rows, their outputs within the class) for the classes met in ``output``."""
+    order = np.argsort(TOKEN[output], kind="stable")
+    ends = np.searchsorted(TOKEN[output[order]], np.arange(FREQUENT, TOKENS + 1))
+    for k in np.flatnonzero(np.diff(ends)):
+        rows = order[ends[k]:ends[k + 1]]
+        yield k, rows, output[rows] - (FREQUENT + k * SLOTS)
 
 
 class WindowNetwork:
-    """One hidden layer over the window, a softmax over the tokens, trained by Adagrad."""
+    """One hidden layer over the window, a softmax over the tokens and one over the words of
+    each class, trained by Adagrad. It starts from the ``counts`` of the outputs, if given."""
 
-    def __init__(self, flat: np.ndarray | None = None):
-        if flat is None:
-            draw = np.random.default_rng(3)
-            flat = np.concatenate([draw.normal(0, 0.1, int(np.prod(shape))) for shape in SHAPES])
+    def __init__(self, flat: np.ndarray | None = None, counts: np.ndarray | None = None):
         ends = np.cumsum([int(np.prod(shape)) for shape in SHAPES])
-        self.flat = flat.astype(np.float32)
-        self.tables, self.bias, self.out, self.out_bias = (
+        self.flat = np.random.default_rng(3).normal(0, 0.1, ends[-1]).astype(np.float32) if flat is None else flat.astype(np.float32)
+        self.tables, self.tokens, self.words = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), SHAPES))
+        if flat is None and counts is not None:
+            in_class = counts[FREQUENT:].reshape(CLASSES, SLOTS) + 0.1
+            tokens = np.concatenate([counts[:FREQUENT] + 0.1, in_class.sum(axis=1)])
+            self.tokens[-1] = np.log(tokens / tokens.sum())
+            self.words[:, -1] = np.log(in_class / in_class.sum(axis=1, keepdims=True))
+
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        out = np.ones((around.shape[1], HIDDEN + 1), np.float32)
+        np.tanh(sum(table[tokens] for table, tokens in zip(self.tables, around)), out=out[:, :-1])
+        return out
 
-    def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(hidden layer, odds of every token, their sums) for a batch of windows."""
-        hidden = np.tanh(sum(table[tokens] for table, tokens in zip(self.tables, around)) + self.bias)
-        odds = hidden @ self.out + self.out_bias
-        # Hidden values lie in [-1, 1], so this bounds the exponent; most often nothing can overflow.
-        if np.abs(self.out).sum(axis=0).max() + np.abs(self.out_bias).max() > 60:
-            odds -= odds.max(axis=1, keepdims=True)
-        np.exp(odds, out=odds)
-        return hidden, odds, odds @ np.ones(TOKENS, np.float32)
-
-    def log_probability(self, around: np.ndarray, word: np.ndarray) -> np.ndarray:
-        out = np.empty(len(word))
-        for at in range(0, len(word), BATCH):
-            _, odds, sums = self.forward(around[:, at:at + BATCH])
-            own = odds[np.arange(len(odds)), word[at:at + BATCH]]
-            out[at:at + BATCH] = np.log(np.maximum(own, np.float32(1e-37)) / sums)
+    def log_probability(self, around: np.ndarray, output: np.ndarray) -> np.ndarray:
+        out = np.empty(len(output))
+        for at in range(0, len(output), BATCH):
+            wanted = output[at:at + BATCH]
+            hidden = self.hidden(around[:, at:at + BATCH])
+            found = probability(hidden, self.tokens, TOKEN[wanted])
+            for k, rows, words in by_class(wanted):
+                found[rows] *= probability(hidden[rows], self.words[k], words)
+            out[at:at + BATCH] = np.log(found)
         return out
 
-    def train(self, around: np.ndarray, word: np.ndarray, squares: list[np.ndarray]) -> None:
-        """One pass over the windows. The slope of the loss is the predicted probability less
-        1 for the right token; the two parts are summed apart, each where it is small."""
-        for at in range(0, len(word), BATCH):
-            seen, wanted = around[:, at:at + BATCH], word[at:at + BATCH]
-            hidden, odds, sums = self.forward(seen)
-            share = 1 / (sums * len(wanted))
-            right = summed_by(wanted, np.column_stack([hidden, np.ones(len(hidden), np.float32)]), TOKENS) / len(wanted)
-            out = (hidden * share[:, None]).T @ odds - right[:, :-1].T
-            out_bias = share @ odds - right[:, -1]
-            back = ((odds @ self.out.T) * share[:, None] - self.out.T[wanted] / len(wanted)) * (1 - hidden * hidden)
-            tables = np.stack([summed_by(tokens, back, TOKENS + 1) for tokens in seen])
-            for value, slope, square in zip((self.tables, self.bias, self.out, self.out_bias),
-                                            (tables, back.sum(0), out, out_bias), squares):
+    def train(self, around: np.ndarray, output: np.ndarray, squares: list[np.ndarray]) -> None:
+        """One pass over the windows."""
+        for at in range(0, len(output), BATCH):
+            seen, wanted = around[:, at:at + BATCH], output[at:at + BATCH]
+            hidden = self.hidden(seen)
+            by_tokens, back = slopes(hidden, self.tokens, TOKEN[wanted])
+            by_words = np.zeros_like(self.words)
+            for k, rows, words in by_class(wanted):
+                by_words[k], more = slopes(hidden[rows], self.words[k], words)
+                back[rows] += more
+            back = back[:, :-1] * (1 - hidden[:, :-1] ** 2)
+            by_tables = np.stack([summed_by(tokens, back, TOKENS + 1) for tokens in seen])
+            for value, slope, square in zip((self.tables, self.tokens, self.words), (by_tables, by_tokens, by_words), squares):
+                slope /= len(wanted)
                 square += slope * slope
                 value -= RATE * slope / np.sqrt(square)
 
@@ -135,47 +190,70 @@ def summed_by(tokens: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 
 def learned_vocabulary(docs: DataFrame) -> Vocabulary:
-    """The vocabulary of ``docs``, counted over every text. The most frequent words have
-    tokens of their own, ties by the word. Rare words share what they have of a token
-    equally, with one more for words that are not in ``docs``."""
+    """The vocabulary of ``docs``, counted over every text; ties go by the word. Words that are
+    not listed share what they have of an output equally, with one more for words that are not
+    in ``docs``."""
     words = docs.select(F.explode(F.regexp_extract_all(F.lower(whole()), F.lit(WORD), 0)).alias("word"))
     counted = saved(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "model-words")
-    # FREQUENT rows.
-    frequent = [row["word"] for row in counted.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    others = counted.filter(~F.col("word").isin(frequent))
-    known = others.filter(F.col("n") >= LEAST_COUNT).toArrow()
-    names, n = known["word"].to_pylist(), known["n"].to_numpy()
-    token = np.fromiter(map(ending, names), np.int64, len(names))
-    rare_words, rare_n = np.ones(ENDINGS), np.ones(ENDINGS)
-    by_ending = others.filter(F.col("n") < LEAST_COUNT).groupBy((F.crc32(F.right("word", F.lit(2))) % ENDINGS).alias("ending"))
-    # ENDINGS rows.
-    for row in by_ending.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect():
-        rare_words[row["ending"]] += row["words"]
-        rare_n[row["ending"]] += row["n"]
-    total = rare_n + np.bincount(token, n, ENDINGS)
-    share = np.concatenate([np.ones(len(frequent)), n / total[token], rare_n / rare_words / total])
-    tokens = np.concatenate([np.arange(len(frequent)), FREQUENT + token, FREQUENT + np.arange(ENDINGS)])
-    return Vocabulary(frequent + names, tokens.astype(np.int16), np.log(share).astype(np.float32))
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    is_listed = F.col("n") >= max(LEAST_COUNT, total / MOST_WORDS)
+    # At most MOST_WORDS rows, since each is that share of the corpus.
+    listed = counted.filter(is_listed).select(F.col("word").cast("binary").alias("word"), "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    names, n = listed["word"].to_pylist(), listed["n"].to_numpy()
+    output = SHARED_OUTPUT[np.fromiter(map(shared_place, names), np.int64, len(names))]
+    output[:FREQUENT] = np.arange(len(output[:FREQUENT]))
+    rank = pd.Series(TOKEN[output]).groupby(TOKEN[output]).cumcount().to_numpy()
+    first = (output >= FREQUENT) & (rank < OWN)
+    output[first] = FREQUENT + (TOKEN[output[first]] - FREQUENT) * SLOTS + rank[first]
+
+    other_words, other_n = np.ones(CLASSES * SHARED), np.ones(CLASSES * SHARED)
+    others = counted.filter(~is_listed).groupBy(F.expr(SHARED_PLACE_SQL).alias("place"))
+    # CLASSES * SHARED rows.
+    for row in others.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect():
+        other_words[row["place"]] += row["words"]
+        other_n[row["place"]] += row["n"]
+    counts = np.bincount(output, n, OUTPUTS).astype(float)
+    counts[SHARED_OUTPUT] += other_n
+    share = np.concatenate([n / counts[output], other_n / other_words / counts[SHARED_OUTPUT]])
+    return Vocabulary(names, np.concatenate([output, SHARED_OUTPUT]).astype(np.int16), np.log(share).astype(np.float32), counts)
 
 
 def trained(docs: DataFrame, vocabulary: Vocabulary, start: np.ndarray | None, passes: int = 1) -> DataFrame:
-    """(values, words) per partition of ``docs`` (text): the network after reading all of
-    the partition's texts, and how many words that were."""
+    """(piece, values, words): the network after reading all texts of a partition of ``docs``
+    (text), in pieces, and how many words that were."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(start), 0
+        network, seen = WindowNetwork(start, vocabulary.counts), 0
         squares = [np.full(shape, 1e-6, np.float32) for shape in SHAPES]
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
-                texts = [vocabulary.tokens(text) for text in batch.slice(at, 200).column(0).to_pylist()]
-                around, word = windows(texts)
+                texts = [vocabulary.output[vocabulary.places(text)] for text in batch.slice(at, 200).column(0).to_pylist()]
+                around, output = windows(texts)
                 # Neighbouring words come from different texts, so that a batch is a fair sample.
-                order = np.random.default_rng(seen).permutation(len(word))
+                order = np.random.default_rng(seen).permutation(len(output))
                 for _ in range(passes):
-                    network.train(around[:, order], word[order], squares)
-                seen += len(word)
+                    network.train(around[:, order], output[order], squares)
+                seen += len(output)
         if seen:
-            yield pa.RecordBatch.from_pydict({"values": pa.array([network.flat], pa.list_(pa.float32())), "words": [seen]})
-    return docs.select("text").mapInArrow(train, "values array<float>, words long")
+            pieces = np.split(network.flat, range(PIECE, len(network.flat), PIECE))
+            yield pa.RecordBatch.from_pydict({
+                "piece": range(len(pieces)), "values": pa.array(pieces, pa.list_(pa.float32())), "words": [seen] * len(pieces)})
+    return docs.select(lowered()).mapInArrow(train, "piece long, values array<float>, words long")
+
+
+def averaged(copies: DataFrame) -> np.ndarray | None:
+    """The mean of the trained copies, weighted by their words; None if there is none. The
+    tasks add up the pieces; the driver gets one row per piece."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, words = {}, {}
+        for batch in batches:
+            for piece, values, n in zip(batch["piece"].to_pylist(), batch["values"], batch["words"].to_pylist()):
+                sums[piece] = sums.get(piece, 0) + values.values.to_numpy().astype(float) * n
+                words[piece] = words.get(piece, 0) + n
+        yield pa.RecordBatch.from_pydict({
+            "piece": pa.array(list(sums), pa.int64()),
+            "values": pa.array([sums[piece] / words[piece] for piece in sums], pa.list_(pa.float64()))})
+    rows = copies.repartition("piece").mapInArrow(add, "piece long, values array<double>").collect()
+    return np.concatenate([row["values"] for row in sorted(rows)]) if rows else None
 
 
 def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
@@ -185,32 +263,26 @@ def fit(docs: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     chosen = docs.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(WARM_UP_DOCUMENTS)
     # ``chosen`` has at most WARM_UP_DOCUMENTS rows.
     sample = docs.select("doc_id", "text").join(F.broadcast(saved(chosen, "model-sample").distinct()), "doc_id")
-    first = trained(sample.coalesce(1), vocabulary, None, WARM_UP_PASSES).collect()
-    if not first:
-        return vocabulary, WindowNetwork()
-    copies = trained(docs, vocabulary, np.array(first[0]["values"], np.float32))
-    mean = copies.select("words", F.posexplode("values").alias("place", "value")).groupBy("place").agg(
-        (F.sum(F.col("value") * F.col("words")) / F.sum("words")).alias("value"))
-    # One row per weight of the network.
-    return vocabulary, WindowNetwork(mean.toPandas().sort_values("place")["value"].to_numpy(np.float32))
+    first = averaged(trained(sample.coalesce(1), vocabulary, None, WARM_UP_PASSES))
+    return vocabulary, WindowNetwork(averaged(trained(docs, vocabulary, first)), vocabulary.counts)
 
 
 def scored(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
     """doc_id, n_tokens, log_likelihood (the sum over all words) and mean_log_likelihood
-    (null for a text without words; a null text has none)."""
+    (null for a text without words; a null text has none). Equal texts score alike."""
     flat = network.flat
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = WindowNetwork(flat)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                some = batch.iloc[at:at + 200]
-                places = [vocabulary.places(text) for text in some["text"]]
+            for at in range(0, batch.num_rows, 200):
+                some = batch.slice(at, 200)
+                places = [vocabulary.places(text) for text in some["text"].to_pylist()]
                 sizes = np.array([len(p) for p in places])
-                words = model.log_probability(*windows([vocabulary.token[p] for p in places])) + vocabulary.log_share[np.concatenate(places)]
-                sums = np.bincount(np.repeat(np.arange(len(places)), sizes), words, len(places))
-                yield pd.DataFrame({"doc_id": some["doc_id"], "n_tokens": sizes, "log_likelihood": sums})
-    found = docs.select("doc_id", "text").mapInPandas(score, "doc_id long, n_tokens long, log_likelihood double")
+                words = model.log_probability(*windows([vocabulary.output[p] for p in places])) + vocabulary.log_share[np.concatenate(places)]
+                sums = np.bincount(np.repeat(np.arange(len(places)), sizes), words, len(places)).astype(float)
+                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(sizes), pa.array(sums)], ["doc_id", "n_tokens", "log_likelihood"])
+    found = docs.select("doc_id", lowered()).mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
     return found.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.when(F.col("n_tokens") > 0, F.col("n_tokens")))
 
 

@@ -115,29 +115,62 @@ def test_models_without_training_data(spark):
     assert {r.doc_id: r.n_tokens for r in language_model.scored(one, vocabulary, network).collect()} == {1: 0, 2: 1}
 
 
-def test_words_with_the_same_ending_score_apart(spark):
-    # Made-up corpus: 300 frequent words, then "rating" ten times as often as "dating".
-    texts = [" ".join(f"w{k}" for k in range(300))] * 60 + ["the rating"] * 50 + ["the dating"] * 5 + ["the mating"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+def model_scores(spark, docs, texts):
     vocabulary, network = language_model.fit(docs)
-    asked = spark.createDataFrame([(1, "the rating"), (2, "the dating"), (3, "the mating"), (4, "the unseenating")], "doc_id bigint, text string")
-    score = {r.doc_id: r.log_likelihood for r in language_model.scored(asked, vocabulary, network).collect()}
-    assert score[1] - score[2] == pytest.approx(np.log(10), abs=1e-3)
-    assert score[2] > score[3] == pytest.approx(score[4])
-    assert {"rating", "dating"} < set(vocabulary.words) and len(vocabulary.words) == 303
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").selectExpr("cast(doc_id as long) doc_id", "text")
+    return vocabulary, [r.log_likelihood for r in language_model.scored(asked, vocabulary, network).orderBy("doc_id").collect()]
+
+
+def test_surroundings_tell_words_of_one_ending_apart(spark):
+    """Made-up corpus: "rating" and "dating" are equally frequent and end alike, but stand
+    between different words. 100 more frequent words keep them out of the first tokens."""
+    texts = [" ".join(f"w{k}" for k in range(100))] * 900 + ["w1 w2 rating w3 w4"] * 800 + ["w5 w6 dating w7 w8"] * 800
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    vocabulary, score = model_scores(spark, docs, ["w1 w2 rating w3 w4", "w1 w2 dating w3 w4", "w5 w6 dating w7 w8", "w5 w6 rating w7 w8"])
+    assert vocabulary.output[vocabulary[b"rating"]] != vocabulary.output[vocabulary[b"dating"]]
+    assert score[0] > score[1] + 1 and score[2] > score[3] + 1
+
+
+def test_counts_tell_words_of_one_output_apart(spark, monkeypatch):
+    """Made-up corpus without outputs of their own for the words of a class."""
+    monkeypatch.setattr(language_model, "OWN", 0)
+    monkeypatch.setattr(language_model, "shared_place", lambda word: 5)
+    monkeypatch.setattr(language_model, "SHARED_PLACE_SQL", "5")
+    texts = [" ".join(f"w{k}" for k in range(64))] * 60 + ["the rating\u00a0x"] * 50 + ["the dating"] * 5 + ["the mating"]
+    vocabulary = language_model.learned_vocabulary(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    share = {word: vocabulary.log_share[vocabulary.get(word.encode(), len(vocabulary.words) + 5)] for word in ("rating\u00a0x", "dating", "mating", "unseen")}
+    assert share["rating\u00a0x"] - share["dating"] == pytest.approx(np.log(10), abs=1e-3)
+    assert share["dating"] > share["mating"] == share["unseen"]
+
+
+def test_probabilities_of_all_words_add_up():
+    network = language_model.WindowNetwork()
+    around = np.repeat([[1], [2], [language_model.EDGE], [70]], language_model.OUTPUTS, axis=1)
+    assert np.exp(network.log_probability(around, np.arange(language_model.OUTPUTS))).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_network_learns_from_both_sides():
-    """In made-up texts the middle word is fixed by the words around it."""
+    """In made-up texts the middle word is fixed by the words around it; it lies in a class."""
     draw = np.random.default_rng(1)
-    texts = [np.array([a, b, (a + b) % 2 + 4, a, b], np.int16) for a, b in draw.integers(0, 2, (4000, 2))]
-    around, word = language_model.windows(texts)
+    first = language_model.FREQUENT
+    texts = [np.array([a, b, (a + b) % 2 + first, a, b], np.int16) for a, b in draw.integers(0, 2, (4000, 2))]
+    around, output = language_model.windows(texts)
     network, squares = language_model.WindowNetwork(), [np.full(s, 1e-6, np.float32) for s in language_model.SHAPES]
-    before = network.log_probability(around, word).mean()
-    for _ in range(30):
-        network.train(around, word, squares)
-    middle = word >= 4
-    assert network.log_probability(around, word)[middle].mean() > -0.2 > before
+    before = network.log_probability(around, output).mean()
+    for _ in range(60):
+        network.train(around, output, squares)
+    middle = output >= first
+    assert network.log_probability(around, output)[middle].mean() > -0.2 > before
+
+
+def test_scores_of_odd_texts(spark):
+    """Made-up texts: null, empty, repeated and very long ones."""
+    texts = [None, "", "a b", "a b", "long text " * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = language_model.scored(docs, *language_model.fit(docs)).orderBy("doc_id").collect()
+    assert [r.n_tokens for r in rows] == [0, 0, 2, 2, 200_000]
+    assert rows[0].log_likelihood == 0 and rows[0].mean_log_likelihood is None
+    assert rows[2].log_likelihood == rows[3].log_likelihood < 0
 
 
 def test_best_branch_of_a_reply_tree(spark):
