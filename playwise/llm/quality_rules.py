@@ -2,10 +2,11 @@
 
 Every text gets a few measures (repeated word windows, repeated lines, symbols,
 upper-case words, word length). Quantile sketches of the measures are built per
-language and source and merged for the languages and the whole corpus; a measure
-fails where it lies far outside the middle half of its group, instead of beyond a
-cutoff that fits one source and not the next. Everything is built from SQL
-functions; only measures are shuffled, never texts.
+language and source and merged for the languages and the whole corpus. From its median
+on, a group's values count as normal as long as they follow one another without a gap; a
+measure fails beyond that. So a source of program code may be full of symbols, while
+junk that stands apart from its group goes, even where it is frequent. Everything is built
+from SQL functions; only measures are shuffled, never texts.
 """
 
 from __future__ import annotations
@@ -17,14 +18,12 @@ from .common import SPACE, WORD, documents, saved, whole
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Measure -> smallest spread assumed between its quartiles, so that a group of
-# near-identical documents does not reject everything that differs a little.
-MEASURES = {"symbols_per_word": 0.05, "shouts_per_word": 0.1, "dup_line_share": 0.1,
-            "repeat_share": 0.05, "word_length": 1.0}
-# Spreads above the upper quartile at which a measure fails.
-REACH = 3.0
-# Groups with fewer documents use the sketch of their language, then of the corpus.
-MIN_GROUP = 200
+# Measure -> the gap between two neighbouring percentiles that ends the normal values.
+MEASURES = {"symbols_per_word": 0.15, "shouts_per_word": 0.3, "dup_line_share": 0.3,
+            "repeat_share": 0.15, "word_length": 1.5}
+PERCENTILES = [p / 100 for p in range(50, 100)]
+# A group's limit counts as much as its documents, that of its language as much as these.
+PRIOR = 200
 SKETCH_K = 400
 
 
@@ -98,24 +97,29 @@ def measured(docs: DataFrame) -> DataFrame:
 def thresholds(rows: DataFrame) -> DataFrame:
     """Upper limits per (lang, source): one column ``max_<measure>`` each.
 
-    The sketches are merged upwards: a small group uses its language, a small
-    language the whole corpus. Null languages and sources are groups of their own.
+    Limits of groups are drawn towards those of their language, and these towards the
+    corpus, the more the fewer documents they have. Null languages and sources are groups
+    of their own.
     """
     groups = saved(rows.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("docs"),
         *[F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(m) for m in MEASURES]), "quality-sketches")
 
-    def limit(measure: str, least: float, over: WindowSpec | None) -> Column:
-        sketch = F.col(measure) if over is None else F.kll_merge_agg_double(measure).over(over)
-        low, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(p)))
-                     for p in (0.25, 0.75))
-        return high + REACH * F.greatest(high - low, F.lit(least))
+    def limit(sketch: Column, gap: float) -> Column:
+        values = F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, PERCENTILES)))
+        return F.aggregate(values, F.get(values, F.lit(0)), lambda top, v: F.when(v <= top + gap, v).otherwise(top)) + gap
+
+    def drawn(own: Column, docs: Column, wider: Column) -> Column:
+        return (docs * own + PRIOR * wider) / (docs + PRIOR)
 
     language, corpus = Window.partitionBy("lang"), Window.partitionBy()
-    return groups.select("lang", "source", *[
-        F.when(F.col("docs") >= MIN_GROUP, limit(m, least, None))
-        .when(F.sum("docs").over(language) >= MIN_GROUP, limit(m, least, language))
-        .otherwise(limit(m, least, corpus)).alias(f"max_{m}") for m, least in MEASURES.items()])
+    merged = groups.select("lang", "source", "docs", F.sum("docs").over(language).alias("lang_docs"), *[
+        F.struct(F.col(m).alias("own"), F.kll_merge_agg_double(m).over(language).alias("language"),
+                 F.kll_merge_agg_double(m).over(corpus).alias("corpus")).alias(m) for m in MEASURES])
+    return merged.select("lang", "source", *[
+        drawn(limit(F.col(f"{m}.own"), gap), F.col("docs"),
+              drawn(limit(F.col(f"{m}.language"), gap), F.col("lang_docs"), limit(F.col(f"{m}.corpus"), gap))).alias(f"max_{m}")
+        for m, gap in MEASURES.items()])
 
 
 def judged(docs: DataFrame) -> DataFrame:

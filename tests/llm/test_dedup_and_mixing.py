@@ -7,6 +7,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,3 +170,33 @@ def test_small_sources_are_capped(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 0)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
     assert got == pytest.approx({"a": 30.0, "b": 1480 * 2 / 3, "c": 1480 / 3, None: 0.0})
+
+
+def test_quality_limits_follow_the_source(spark):
+    """Made-up sources: program code with symbols in most texts, and prose, of which every
+    third text is junk full of symbols. Limits and verdicts equal a plain version."""
+    words = [f"word{k}" for k in range(100)]
+    share = {("code", i): i % 80 for i in range(400)} | {("prose", i): 0 if i % 3 else 250 for i in range(399)} | {(None, 0): 90, (None, 1): 0}
+    texts = [(k, " ".join(words) + " " + "#" * n, "en", source) for k, ((source, _), n) in enumerate(share.items())]
+    docs = spark.createDataFrame([*texts, *texts[:1]], "doc_id bigint, text string, lang string, source string")
+    got = quality_rules.judged(docs).collect()
+
+    measured, gap = collections.defaultdict(list), quality_rules.MEASURES["symbols_per_word"]
+    for _, text, _, source in [*texts, *texts[:1]]:
+        measured[source].append(text.count("#") / len(text.split()))
+
+    def limit(values):
+        percentiles = np.quantile(values, quality_rules.PERCENTILES, method="inverted_cdf")
+        top = percentiles[0]
+        for v in percentiles:
+            top = v if v <= top + gap else top
+        return top + gap
+
+    everything, prior = [v for values in measured.values() for v in values], quality_rules.PRIOR
+    wanted = {s: (len(v) * limit(v) + prior * limit(everything)) / (len(v) + prior) for s, v in measured.items()}
+    for row in got:
+        assert row.max_symbols_per_word == pytest.approx(wanted[row.source], abs=0.02)
+        assert row.kept == (row.symbols_per_word <= row.max_symbols_per_word)
+    assert len(got) == len(texts) + 1 and wanted["code"] > wanted["prose"] + 0.2
+    assert all(r.kept for r in got if r.source == "code")
+    assert all(r.kept == (r.n_symbols == 0) for r in got if r.source == "prose")
