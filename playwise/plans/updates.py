@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_RUN_DATE, Params, as_date
 from ..functions.columns import action_lang, day_start_micros, utc_day
+from ..operators.expand import fan_out_join
 from ..operators.ratings import rate_actions
 from ..operators.similarity import pair_sums
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources.actions import valid_actions
 from ..sources.tables import read_table
 from .cf import PAIR_STATS_CTES
@@ -63,9 +64,9 @@ def pair_sums_daily_update(spark: SparkSession, folder: str, run_date=DEFAULT_RU
                            params: Params = DEFAULT) -> DataFrame:
     """The pair sums that differ from the day before, with the former number of co-raters.
 
-    Only users whose preferences changed are joined with themselves, once as they were and
-    once as they are; the difference is added to the stored sums. Yesterday's sums are in
-    ``root``/<day before> (made there if missing), today's are saved beside them.
+    Only pairs with a changed preference are formed, once, with their values of both days;
+    the difference is added to the stored sums. Yesterday's sums are in ``root``/<day before>
+    (made there if missing), today's are saved beside them.
     """
     root, day = root or scratch_path(spark, "pair-sums"), as_date(run_date)
     before = day - dt.timedelta(days=1)
@@ -73,17 +74,37 @@ def pair_sums_daily_update(spark: SparkSession, folder: str, run_date=DEFAULT_RU
     stored = f"{root}/{before:%Y%m%d}"
     # An existing table is kept.
     pair_sums(old).write.mode("ignore").parquet(stored)
-    same = old.select("uid", "gid", F.col("x").alias("_x"))
-    moved = new.join(same, ["uid", "gid"], "full").filter(~F.col("x").eqNullSafe(F.col("_x"))).select("uid").distinct().checkpoint()
-    now, then = (pair_sums(p.join(moved, "uid", "left_semi")) for p in (new, old))
-    change = now.unionByName(then.select("item_a", "item_b", *[(-F.col(c)).alias(c) for c in SUMS])).groupBy("item_a", "item_b").agg(
-        *[F.sum(c).alias(f"_{c}") for c in SUMS]).filter(" or ".join(f"_{c} <> 0" for c in SUMS))
-    sums = spark.read.parquet(stored)
-    both = sums.join(change, ["item_a", "item_b"], "full")
+    change = pair_sum_changes(old, new)
+    both = spark.read.parquet(stored).join(change, ["item_a", "item_b"], "full")
     after = [(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c) for c in SUMS]
-    updated = both.select("item_a", "item_b", *after, F.coalesce("c", F.lit(0)).alias("old_c"), F.col("_c").isNotNull().alias("changed")).checkpoint()
-    updated.filter("c > 0").select("item_a", "item_b", *SUMS).write.mode("overwrite").parquet(f"{root}/{day:%Y%m%d}")
-    return updated.filter("changed").drop("changed")
+    updated = scratch_path(spark, "updated-pair-sums")
+    both.select("item_a", "item_b", *after, F.coalesce("c", F.lit(0)).alias("old_c"), F.col("_c").isNotNull().alias("changed")).write.parquet(updated)
+    sums = spark.read.parquet(updated)
+    sums.filter("c > 0").select("item_a", "item_b", *SUMS).write.mode("overwrite").parquet(f"{root}/{day:%Y%m%d}")
+    return sums.filter("changed").drop("changed")
+
+
+def pair_sum_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(item_a, item_b, _c, _d, _sa_c, _sb_c): what the sums of ``new`` prefs (uid, gid, x) have
+    more than those of ``old`` ones, for the pairs where any differs. A pref is missing on a
+    day where its value is null."""
+    prefs = (new.select("uid", "gid", F.col("x").alias("now")).join(old.select("uid", "gid", F.col("x").alias("then")), ["uid", "gid"], "full")
+             .withColumn("moved", ~F.col("now").eqNullSafe(F.col("then"))))
+    checkpoint_root(prefs.sparkSession)
+    prefs = prefs.checkpoint()
+    moved = prefs.filter("moved").select("uid", F.struct("gid", "now", "then").alias("p"), F.col("gid").alias("_item"))
+    others = prefs.select("uid", F.struct("gid", "now", "then").alias("o"), F.col("moved").alias("_both"))
+    # Where both prefs moved, the pair is met from either side and counts once.
+    met = fan_out_join(moved, others, "uid", "_item").filter("p.gid < o.gid or (p.gid > o.gid and not _both)")
+    first = F.col("p.gid") < F.col("o.gid")
+    pairs = met.select(F.when(first, F.col("p")).otherwise(F.col("o")).alias("a"), F.when(first, F.col("o")).otherwise(F.col("p")).alias("b"))
+
+    def terms(when: str) -> list:
+        a, b = F.col(f"a.{when}"), F.col(f"b.{when}")
+        return [F.when(a.isNotNull() & b.isNotNull(), value).otherwise(F.lit(0)) for value in (F.lit(1), a * b, a, b)]
+    return (pairs.groupBy(F.col("a.gid").alias("item_a"), F.col("b.gid").alias("item_b"))
+            .agg(*[F.sum(now - then).alias(f"_{c}") for c, now, then in zip(SUMS, terms("now"), terms("then"))])
+            .filter(" or ".join(f"_{c} <> 0" for c in SUMS)))
 
 
 # Ratings from the actions that had arrived at the run of their day, against those from all.
