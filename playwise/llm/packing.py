@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import documents, saved, tokenizer_file, whole
+from .common import documents, saved, slices, tokenizer_file, whole
 from .tokenize import text_encoder
 
 CAPACITY = 2048
@@ -234,19 +234,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int = END, capacity: int
     is empty and still has its end id."""
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task, given = text_encoder(tokenizer), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                out = []
-                some = batch.slice(begin, 500)
-                for doc_id, ids in zip(some.column(0).to_pylist(), encoder.ids(some.column(1).to_pylist(), end)):
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[at:at + 4 * capacity]
-                        length = len(part) // 4
-                        out.append((task, given[length], doc_id, piece, at // 4, length, part))
-                        given[length] += 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2 + [pa.binary()])],
-                    ["task", "place", "doc_id", "piece", "start", "length", "ids"])
+        for some in slices(batches):
+            out = []
+            for doc_id, ids in zip(some.column(0).to_pylist(), encoder.ids(some.column(1).to_pylist(), end)):
+                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[at:at + 4 * capacity]
+                    length = len(part) // 4
+                    out.append((task, given[length], doc_id, piece, at // 4, length, part))
+                    given[length] += 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2 + [pa.binary()])],
+                ["task", "place", "doc_id", "piece", "start", "length", "ids"])
     return docs.select("doc_id", whole().alias("text")).mapInArrow(
         pieces, "task long, place long, doc_id long, piece int, start long, length long, ids binary")
 

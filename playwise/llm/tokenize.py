@@ -11,8 +11,9 @@ from unicodedata import is_normalized
 import numpy as np
 from tokenizers import Tokenizer
 
-# Most distinct words whose ids a task keeps at hand.
-CACHED_WORDS = 1_000_000
+# Most distinct words whose ids a task keeps at hand, in two halves: the words met since the
+# last half was full, and those met before that.
+CACHED_WORDS = 300_000
 # Stands between the words that are encoded together.
 MARK = "\x01"
 TOGETHER = 1000
@@ -39,6 +40,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.mark = self._encode(MARK)
         self.known: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}
         self.folds = np.array_equal(self._encode("Ab CD"), self._encode("ab cd"))
         # Whether an id ends a run of letters, if the vocabulary marks word ends.
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
@@ -104,9 +106,12 @@ class TextEncoder:
     def ids(self, texts: list[str], end: int) -> list[bytes]:
         """For each text its ids and then ``end``, as little-endian unsigned 32-bit integers."""
         words = [self._plain(text).split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.before = {"": b""}, self.known
         new = set().union(*words).difference(self.known)
+        again = new.intersection(self.before)
+        self.known.update((word, self.before[word]) for word in again)
+        new -= again
         if self.splits and len(self.mark) == 1:
             new = self._learn_apart(new)
         alone = [word for word in new if MARK in word] if len(self.mark) == 1 else new

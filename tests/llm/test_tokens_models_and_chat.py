@@ -196,3 +196,17 @@ def test_reply_cycles_end(spark):
     assert sorted((r.tree, r.leaf) for r in got) == [("t", 6), ("v", 1)]
     empty = messages.limit(0)
     assert chat.formatted_branches(empty).count() == 0
+
+
+def test_frequent_words_stay_at_hand_when_rare_ones_go(monkeypatch):
+    """Made-up texts: one word is in all of them, the others never come again."""
+    monkeypatch.setattr(tokenize, "CACHED_WORDS", 40)
+    encoder = tokenize.TextEncoder(tokenizer_file("word_bpe_49k.json"))
+    encode, encoded = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda text: encoded.append(text) or encode(text))
+    for n in range(30):
+        text = "often " + " ".join("rare" + chr(97 + n % 26) * (2 + n // 26) + chr(97 + i) for i in range(10))
+        ids = np.frombuffer(encoder.ids([text], 7)[0], "<u4").tolist()
+        assert ids == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 7]
+        assert len(encoder.known) + len(encoder.before) <= 40 + 2 * 11 + 1
+    assert sum("often" in text.split() for text in encoded) == 1
