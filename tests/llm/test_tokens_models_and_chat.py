@@ -210,3 +210,13 @@ def test_frequent_words_stay_at_hand_when_rare_ones_go(monkeypatch):
         assert ids == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 7]
         assert len(encoder.known) + len(encoder.before) <= 40 + 2 * 11 + 1
     assert sum("often" in text.split() for text in encoded) == 1
+
+
+def test_punctuation_after_a_word_takes_no_room_among_the_words_at_hand(vocabulary):
+    """Made-up texts in several scripts: each word comes with many endings."""
+    words = ["often", "Größe", "été", "слово", "漢字", "n0", "ét"]
+    texts = [" ".join(f"{word}{tail}" for word in words) for tail in ("", ".", "?!", "***", ",\n", "'s")]
+    encoder = tokenize.TextEncoder(vocabulary)
+    assert encoder.ids(texts, 7) == [ids_of(vocabulary, text, 7) for text in texts]
+    assert {"often", "Größe", "слово"} < set(encoder.known)
+    assert not {"often.", "Größe?!", "слово***"} & set(encoder.known)
