@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from playwise.operators import predict as P
+from playwise.operators.similarity import mirror
 
 SCHEMA = pa.schema([("_o", pa.int32()), ("_name", pa.string()), ("_i", pa.list_(pa.int32())), ("_v", pa.list_(pa.int64()))])
 
@@ -71,3 +72,17 @@ def test_scores_leave_a_task_before_it_has_read_all_targets(monkeypatch):
 
 def test_halves_are_rounded_as_decimal_numbers():
     assert P.round_half_even(pa.array([1.0000005, 1.0000015, 2.5, -0.0000001]).to_numpy(), 6).tolist() == [1.0, 1.000002, 2.5, 0.0]
+
+
+def test_rows_that_reach_a_task_stay_short(spark, monkeypatch):
+    """A target with many neighbours comes in several rows: tasks get rows by the ten thousand."""
+    def longest_row(*_):
+        def lengths(batches):
+            for batch in batches:
+                yield pa.record_batch([["u"], ["t"], [0.0], [max(map(len, batch["_i"].to_pylist()), default=0)]], names=["_u", "_t", "score", "points"])
+        return lengths
+    monkeypatch.setattr(P, "scored_targets", longest_row)
+    prefs = spark.createDataFrame([("u", "g0000", 1000), ("u", "g0001", 2000)], "uid string, gid string, x bigint")
+    sims = spark.createDataFrame([("g0000", f"g{k:04}", 0.5) for k in range(1, 600)], "item_a string, item_b string, sim double")
+    longest = max(row["points"] for row in P.predict(prefs, mirror(sims), prefs, None, 1).collect())
+    assert 64 <= longest <= 128
