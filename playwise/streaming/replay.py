@@ -25,6 +25,9 @@ from ..functions.columns import col
 
 MICROS_PER_HOUR = 3_600_000_000
 CHUNK_COLUMN = "arrival_chunk"
+# Most rows of a staged file. A log in time order has each chunk in one or two of its own
+# files; cut into smaller ones, a chunk is read by many tasks.
+STAGED_FILE_ROWS = 500_000
 
 
 def arrival_chunk(arrival, chunk_hours: int):
@@ -49,7 +52,7 @@ class ArrivalReplay:
         self.staged = f"{self.root}/staged"
         self.landing = f"{self.root}/landing"
         (table.withColumn(CHUNK_COLUMN, arrival_chunk(arrival, chunk_hours))
-         .write.mode("errorifexists").partitionBy(CHUNK_COLUMN).parquet(self.staged))
+         .write.mode("errorifexists").option("maxRecordsPerFile", STAGED_FILE_ROWS).partitionBy(CHUNK_COLUMN).parquet(self.staged))
         staged = spark.read.parquet(self.staged)
         self.chunks = [r[0] for r in staged.select(CHUNK_COLUMN).distinct().orderBy(CHUNK_COLUMN).collect()]
         self.landed = 0
